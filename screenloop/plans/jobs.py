@@ -415,3 +415,14 @@ def export_predictions_csv(spark: SparkSession, base: str) -> DataFrame:
     path = ws.path("exports", "predictions")
     pipeline.export_predictions_csv(_recent_log(spark, base, 10000), path, cap=10000)
     return pipeline.read_export(spark, path)
+
+
+def daily_training_run(spark: SparkSession, base: str) -> DataFrame:
+    ws = Workspace.create(spark, "daily")
+    return pipeline.daily_training_run(
+        read_table(spark, base, "encounters"),
+        _log(spark, base),
+        read_table(spark, base, "model_performance"),
+        ws,
+        DEFAULT_AS_OF,
+    )

@@ -277,7 +277,7 @@ def learning_cycle(
     gain = new_acc - cur_acc
     updated = gain >= min_gain
     if updated and ws is not None:
-        model.save(ws.path("models", f"screening_model_{version}"))
+        model.save(ws.path("models", "promoted", f"screening_model_{version}"))
         init_tables(spark, ws.database)
         n = int(fb["rows"])
         correct = int(round(new_acc * n))
@@ -317,8 +317,9 @@ def learning_cycle(
 def serve_prediction_requests(
     requests: DataFrame,
     model: PipelineModel,
-    model_version: str,
+    model_version: str | None,
     ws: Workspace | None = None,
+    with_flags: bool = False,
 ) -> DataFrame:
     """Validate requests, score the accepted ones, log them as pending and answer each.
 
@@ -326,7 +327,8 @@ def serve_prediction_requests(
     the request id (so a replayed request gets the same id and is logged once), the greedy
     class, both probabilities, the result text, the model version and their receipt time.
     With a workspace, accepted predictions are appended to the log table and rejected
-    requests to a quarantine table with their errors."""
+    requests to a quarantine table with their errors. ``with_flags`` keeps the parsed flags
+    in the responses (NULL for rejected requests)."""
     spark = requests.sparkSession
     checked = request_checks(requests.dropDuplicates(["request_id"]))
     parsed = checked.select(
@@ -368,6 +370,7 @@ def serve_prediction_requests(
             ("probability_negative", "double"), ("result", "string"), ("model_version", "string"),
             ("timestamp", "timestamp"),
         )],
+        *[F.col(f) if with_flags else F.lit(None).cast("int").alias(f) for f in FLAGS],
     )
     if ws is not None:
         init_tables(spark, ws.database)
@@ -383,7 +386,8 @@ def serve_prediction_requests(
         checked.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors").write.mode(
             "append"
         ).parquet(ws.path("quarantine", "prediction_requests"))
-    return accepted.drop(*FLAGS).unionByName(rejected)
+    out = accepted.unionByName(rejected)
+    return out if with_flags else out.drop(*FLAGS)
 
 
 # ---------------------------------------------------------------------------------------
@@ -459,3 +463,33 @@ def log_performance(log: DataFrame, ws: Workspace, as_of: str, model_version: st
     rows.write.insertInto(ws.table("model_performance"))
     return rows
 
+
+
+def daily_training_run(
+    raw_encounters: DataFrame,
+    log: DataFrame,
+    history: DataFrame,
+    ws: Workspace,
+    as_of: str,
+) -> DataFrame:
+    """The scheduled daily run: prepare the training data, train an initial model, then run
+    the learning cycle, in that order. The workspace's history starts from ``history`` and
+    keeps every row (initialisation never resets it). Returns one row per step."""
+    spark = log.sparkSession
+    init_tables(spark, ws.database)
+    history.select(*PERFORMANCE_SCHEMA.fieldNames()).write.insertInto(ws.table("model_performance"))
+    prepared = prepare_training_data(raw_encounters, ws)
+    training = prepared["training"]
+    n_rows = training.count()
+    summary, _ = initial_training(training, ws, as_of)
+    first = summary.first()
+    cycle = learning_cycle(training, log, spark.table(ws.table("model_performance")), ws, as_of).first()
+    schema = "step int, name string, status string, model_version string, detail string"
+    return spark.createDataFrame(
+        [
+            (1, "prepare_training_data", "done", None, f"{n_rows} training rows"),
+            (2, "initial_training", "done", first["model_version"], f"test accuracy {first['accuracy']:.4f}"),
+            (3, "learning_cycle", cycle["status"], cycle["model_version"], cycle["reason"] or cycle["trigger"]),
+        ],
+        schema,
+    )
