@@ -121,19 +121,29 @@ def fit_or_load(train: DataFrame, label: str = LABEL, params: dict | None = None
         return PipelineModel.load(path)
     except Exception:
         model = mdl.fit_classifier(train, label=label, params=params)
-        try:
-            model.save(path)
-        except Exception:
-            # Another job saved the same fit first; its copy is identical.
-            pass
+        remember(model, train, label, params)
         return model
 
 
+def remember(model: PipelineModel, train: DataFrame, label: str = LABEL, params: dict | None = None) -> None:
+    """Record a fitted model in the model store under its input's fingerprint, so that
+    scoring jobs on the same training input load it instead of fitting again."""
+    path = f"{model_store(train.sparkSession)}/gbt-{training_fingerprint(train, label, params)}"
+    try:
+        model.save(path)
+    except Exception:
+        # Already stored by an earlier fit of the same input; that copy is identical.
+        pass
+
+
 def split_and_fit(training: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """Stratified 80/20 split (label Cases, seed 42) and a classifier fitted on the train
-    part. The split is persisted so that both parts come from one evaluation of it."""
+    part. The split is persisted so that both parts come from one evaluation of it; the fit
+    is recorded in the model store."""
     split = stratified_split(training, LABEL, TEST_SIZE, SPLIT_SEED).persist()
-    model = mdl.fit_classifier(split.filter(F.col("split") == "train"))
+    train = split.filter(F.col("split") == "train")
+    model = mdl.fit_classifier(train)
+    remember(model, train)
     return split, model
 
 

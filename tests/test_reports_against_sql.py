@@ -7,18 +7,19 @@ import pytest
 from screenloop.operators.statements import STATEMENTS
 from screenloop.plans import jobs
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_dir, duck
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_report_matches_statement(spark, sf001, con, name):
+def test_report_matches_statement(spark, folder, name):
+    con = duck(folder)
     job = getattr(jobs, name)
-    df = job(spark, sf001)
+    df = job(spark, folder)
     expected = con.execute(STATEMENTS[name]).fetchall()
     cols = [d[0] for d in con.description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
