@@ -44,34 +44,52 @@ def parsed_body(body: str = "body") -> Column:
     return F.try_parse_json(F.col(body))
 
 
+def _fenced(df: DataFrame) -> DataFrame:
+    """Return ``df`` behind a one-row-per-row generator.
+
+    Filters on the validation results (``valid``, ``error``) would otherwise be pushed below
+    the projection that computes them, with the parsing expressions substituted into the
+    filter -- so every body would be parsed again for the filter. A filter cannot move below
+    a generator whose output it reads, so the parse runs once per row."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def request_checks(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``errors`` (array, in the service's order of checks), ``valid`` and the parsed
-    ``patient_id`` and flags to each request row."""
-    v = parsed_body(body)
-    syms = [(f, _field(v, f"$.symptoms.{f}")) for f in FLAGS]
-    values = {f: _binary_value(s) for f, s in syms}
+    ``patient_id`` and flags to each request row.
+
+    The body is parsed once into a column and each field is extracted once in a following
+    projection; the checks then read those columns, so no row is parsed more than once."""
+    parsed = df.withColumn("_v", parsed_body(body))
+    v = F.col("_v")
+    fields = parsed.withColumns(
+        {
+            "_is_obj": _is_object(v),
+            "_has_pid": _present(v, "$.patient_id"),
+            "_has_sym": _present(v, "$.symptoms"),
+            "_patient_id": F.try_variant_get(v, "$.patient_id", "string"),
+            **{f"_raw_{f}": _field(v, f"$.symptoms.{f}") for f in FLAGS},
+        }
+    )
+    values = fields.withColumns({f"_{f}": _binary_value(F.col(f"_raw_{f}")) for f in FLAGS})
     symptom_errors = F.array_compact(
         F.array(
             *[
-                F.when(s.isNull(), F.lit(f"Missing symptom: {f}")).when(
-                    values[f].isNull(), F.lit(f"Invalid value for {f}: must be 0 or 1")
+                F.when(F.col(f"_raw_{f}").isNull(), F.lit(f"Missing symptom: {f}")).when(
+                    F.col(f"_{f}").isNull(), F.lit(f"Invalid value for {f}: must be 0 or 1")
                 )
-                for f, s in syms
+                for f in FLAGS
             ]
         )
     )
     errors = (
-        F.when(~_is_object(v), F.array(F.lit("No JSON data provided")))
-        .when(~_present(v, "$.patient_id"), F.array(F.lit("patient_id is required")))
-        .when(~_present(v, "$.symptoms"), F.array(F.lit("symptoms are required")))
+        F.when(~F.col("_is_obj"), F.array(F.lit("No JSON data provided")))
+        .when(~F.col("_has_pid"), F.array(F.lit("patient_id is required")))
+        .when(~F.col("_has_sym"), F.array(F.lit("symptoms are required")))
         .otherwise(symptom_errors)
     )
-    return df.select(
-        "*",
-        errors.alias("errors"),
-        F.try_variant_get(v, "$.patient_id", "string").alias("_patient_id"),
-        *[values[f].alias(f"_{f}") for f in FLAGS],
-    ).withColumn("valid", F.size("errors") == 0)
+    out = values.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    return _fenced(out.drop("_v", "_is_obj", "_has_pid", "_has_sym", *[f"_raw_{f}" for f in FLAGS]))
 
 
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
@@ -108,20 +126,30 @@ def validate_feedback(messages: DataFrame, body: str = "body") -> DataFrame:
     """Check each lab result message: the first error that applies, or the clean result.
 
     prediction_id is the string as given (no trimming); actual_result is the accepted 0/1."""
-    v = parsed_body(body)
-    result = _binary_value(_field(v, "$.actual_result"))
-    error = (
-        F.when(~_is_object(v), "No JSON data provided")
-        .when(~_present(v, "$.prediction_id"), "prediction_id is required")
-        .when(~_present(v, "$.actual_result"), "actual_result is required")
-        .when(result.isNull(), "actual_result must be 0 or 1")
-    )
-    return messages.select(
+    parsed = messages.withColumn("_v", parsed_body(body))
+    v = F.col("_v")
+    fields = parsed.select(
         "message_id",
         "received_at",
+        _is_object(v).alias("_is_obj"),
+        _present(v, "$.prediction_id").alias("_has_pid"),
         F.try_variant_get(v, "$.prediction_id", "string").alias("prediction_id"),
-        F.when(error.isNull(), result).alias("actual_result"),
-        error.alias("error"),
+        _field(v, "$.actual_result").alias("_raw"),
+    ).withColumn("_result", _binary_value(F.col("_raw")))
+    error = (
+        F.when(~F.col("_is_obj"), "No JSON data provided")
+        .when(~F.col("_has_pid"), "prediction_id is required")
+        .when(F.col("_raw").isNull(), "actual_result is required")
+        .when(F.col("_result").isNull(), "actual_result must be 0 or 1")
+    )
+    return _fenced(
+        fields.select(
+            "message_id",
+            "received_at",
+            "prediction_id",
+            F.when(error.isNull(), F.col("_result")).alias("actual_result"),
+            error.alias("error"),
+        )
     )
 
 

@@ -426,7 +426,10 @@ def export_predictions_csv(
     if include_symptoms:
         cols += list(FLAGS)
     out = rows.select(*cols)
-    out.coalesce(1).write.option("header", True).option(
+    # A capped export is at most ``cap`` rows, so it is written as a single part file; an
+    # uncapped one keeps its partitions and is written in parallel.
+    sink = out.coalesce(1) if cap is not None else out
+    sink.write.option("header", True).option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     ).csv(path)
     return out
