@@ -377,6 +377,195 @@ WHERE actual_result IS NOT NULL
   AND feedback_timestamp <= TIMESTAMPTZ '2025-07-07 00:00:00+00'"""
 )
 
+def _json_binary(body: str, path: str) -> str:
+    """0/1 when the JSON value at ``path`` is a number equal to 0 or 1 or a boolean."""
+    t = f"try(json_type({body}, '{path}'))"
+    txt = f"try(json_extract_string({body}, '{path}'))"
+    return (
+        f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({txt} = 'true' AS INTEGER) "
+        f"WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND try_cast({txt} AS DOUBLE) IN (0, 1) "
+        f"THEN CAST(try_cast({txt} AS DOUBLE) AS INTEGER) END"
+    )
+
+
+def _json_object(body: str) -> str:
+    return (
+        f"coalesce(try(json_type({body})) = 'OBJECT' AND try(json_array_length(json_keys({body}))) > 0, false)"
+    )
+
+
+_REQUEST_FIELDS = (
+    "SELECT request_id, received_at, body, "
+    + _json_object("body")
+    + " AS is_obj, try(json_type(body, '$.patient_id')) IS NOT NULL AS has_pid, "
+    "try(json_type(body, '$.symptoms')) IS NOT NULL AS has_sym, "
+    "try(json_extract_string(body, '$.patient_id')) AS patient_id, "
+    + ", ".join(f"try(json_type(body, '$.symptoms.{f}')) AS t_{f}" for f in FLAGS)
+    + ", "
+    + ", ".join(f"{_json_binary('body', f'$.symptoms.{f}')} AS v_{f}" for f in FLAGS)
+    + " FROM prediction_requests"
+)
+
+_REQUEST_ERRORS = (
+    "CASE WHEN NOT is_obj THEN ['No JSON data provided'] "
+    "WHEN NOT has_pid THEN ['patient_id is required'] "
+    "WHEN NOT has_sym THEN ['symptoms are required'] "
+    "ELSE list_filter(["
+    + ", ".join(
+        f"CASE WHEN t_{f} IS NULL THEN 'Missing symptom: {f}' "
+        f"WHEN v_{f} IS NULL THEN 'Invalid value for {f}: must be 0 or 1' END"
+        for f in FLAGS
+    )
+    + "], lambda x: x IS NOT NULL) END"
+)
+
+VALIDATE_REQUESTS = f"""
+SELECT request_id, received_at, len(errors) = 0 AS valid, errors
+FROM (SELECT *, {_REQUEST_ERRORS} AS errors FROM ({_REQUEST_FIELDS}))
+"""
+
+_PARSED_REQUESTS = f"""
+SELECT request_id, received_at, patient_id, {", ".join(f"v_{f} AS {f}" for f in FLAGS)}
+FROM (SELECT *, {_REQUEST_ERRORS} AS errors FROM ({_REQUEST_FIELDS})) WHERE len(errors) = 0
+"""
+
+PARSE_REQUESTS = _PARSED_REQUESTS
+
+REQUIRE_SYMPTOMS = f"""
+SELECT request_id, n AS symptom_count, n >= 1 AS accepted
+FROM (SELECT request_id, CAST({" + ".join(f"CASE WHEN {f} = 1 THEN 1 ELSE 0 END" for f in FLAGS)} AS INTEGER) AS n
+      FROM ({_PARSED_REQUESTS}))
+"""
+
+DEFAULT_PATIENT_IDS = f"""
+SELECT request_id,
+  CASE WHEN blank THEN 'PT-' || strftime(received_at AT TIME ZONE 'UTC', '%Y%m%d-%H%M%S') || '-' || CAST(request_id AS VARCHAR)
+       ELSE patient_id END AS patient_id,
+  blank AS defaulted
+FROM (SELECT *, patient_id IS NULL OR trim(patient_id) = '' AS blank FROM ({_PARSED_REQUESTS}))
+"""
+
+_FEEDBACK_FIELDS = (
+    "SELECT message_id, received_at, "
+    + _json_object("body")
+    + " AS is_obj, try(json_type(body, '$.prediction_id')) IS NOT NULL AS has_pid, "
+    "try(json_extract_string(body, '$.prediction_id')) AS prediction_id, "
+    "try(json_type(body, '$.actual_result')) AS t_result, "
+    + _json_binary("body", "$.actual_result")
+    + " AS v_result FROM {source}"
+)
+
+_FEEDBACK_CHECKED = (
+    "SELECT message_id, received_at, prediction_id, CASE WHEN err IS NULL THEN v_result END AS actual_result, "
+    "err AS error FROM (SELECT *, CASE WHEN NOT is_obj THEN 'No JSON data provided' "
+    "WHEN NOT has_pid THEN 'prediction_id is required' WHEN t_result IS NULL THEN 'actual_result is required' "
+    "WHEN v_result IS NULL THEN 'actual_result must be 0 or 1' END AS err FROM ("
+    + _FEEDBACK_FIELDS
+    + "))"
+)
+
+VALIDATE_FEEDBACK = _FEEDBACK_CHECKED.format(source="lab_results")
+
+_DISTINCT_MESSAGES = "(SELECT DISTINCT ON (message_id) * FROM lab_results)"
+
+_ACCEPTED = f"accepted AS (SELECT * FROM ({_FEEDBACK_CHECKED.format(source=_DISTINCT_MESSAGES)}) WHERE error IS NULL)"
+
+UNKNOWN_FEEDBACK = _with_log(
+    f""", {_ACCEPTED}
+SELECT message_id, received_at, prediction_id, 'Prediction ID not found' AS error FROM accepted a
+WHERE NOT EXISTS (SELECT 1 FROM log l WHERE l.prediction_id = a.prediction_id)"""
+)
+
+FEEDBACK_RECEIPTS = _with_log(
+    f""", {_ACCEPTED}
+SELECT a.message_id, a.prediction_id, a.actual_result, l.predicted_case = a.actual_result AS model_correct,
+  CASE WHEN l.predicted_case = a.actual_result THEN 1.0 ELSE -1.0 END AS reward
+FROM accepted a JOIN log l ON l.prediction_id = a.prediction_id"""
+)
+
+LOOKUP_PREDICTION = _with_log(
+    f""", {_ACCEPTED}
+SELECT * FROM log WHERE prediction_id IN (SELECT prediction_id FROM accepted WHERE prediction_id IS NOT NULL)"""
+)
+
+FEEDBACK_API_RESPONSES = _with_log(
+    f""", m AS ({_FEEDBACK_CHECKED.format(source=_DISTINCT_MESSAGES)})
+SELECT m.message_id, ok AS success,
+  CASE WHEN m.error IS NOT NULL THEN m.error WHEN NOT ok THEN 'Prediction ID not found'
+       ELSE 'Feedback recorded successfully' END AS message,
+  m.prediction_id,
+  CASE WHEN ok THEN m.predicted_case = m.actual_result END AS model_correct,
+  CASE WHEN ok THEN CASE WHEN m.predicted_case = m.actual_result THEN 1.0 ELSE -1.0 END END AS reward
+FROM (SELECT m.*, l.prediction_id IS NOT NULL AND m.error IS NULL AS ok, l.predicted_case
+      FROM m LEFT JOIN log l ON l.prediction_id = m.prediction_id) m"""
+)
+
+APPLY_LAB_RESULTS = _with_log(
+    f""", {_ACCEPTED},
+forms AS ({PARSE_RESULT_FORMS.strip()}),
+res AS (
+  SELECT prediction_id, actual_result, received_at AS t, 1 AS src, message_id AS sid FROM accepted
+  UNION ALL
+  SELECT prediction_id, actual_result, submitted_at, 2, form_id FROM forms WHERE status = 'accepted'),
+best AS (
+  SELECT prediction_id, actual_result, t FROM res WHERE prediction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY t DESC, src ASC, sid DESC) = 1),
+j AS (
+  SELECT l.*, b.actual_result AS new_result, b.t AS new_time,
+    b.t IS NOT NULL AND (l.feedback_timestamp IS NULL OR b.t > l.feedback_timestamp) AS take
+  FROM log l LEFT JOIN best b ON b.prediction_id = l.prediction_id)
+SELECT prediction_id, patient_id, prediction_timestamp, {_FLAG_LIST}, predicted_case, prediction_probability,
+  confidence, model_version,
+  CAST(CASE WHEN take THEN new_result ELSE actual_result END AS INTEGER) AS actual_result,
+  CASE WHEN take THEN new_time ELSE feedback_timestamp END AS feedback_timestamp,
+  predicted_case = CASE WHEN take THEN new_result ELSE actual_result END AS model_correct
+FROM j"""
+)
+
+NULL_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+    f"CAST(count(*) - count(\"{c}\") AS BIGINT) AS null_count FROM encounters"
+    for i, c in enumerate(
+        ["lab_no", "sex", "age", "temperature", "Thick_Film", "Cases", *FLAGS]
+    )
+)
+
+PATIENT_HISTORY = _with_log(
+    """SELECT patient_id, CAST(count(*) AS BIGINT) AS count,
+  list(struct_pack(prediction_id := prediction_id,
+                   timestamp := strftime(prediction_timestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'),
+                   prediction := predicted_case, probability := prediction_probability,
+                   actual_result := actual_result, model_correct := model_correct)
+       ORDER BY prediction_timestamp DESC, prediction_id DESC) AS predictions
+FROM log WHERE patient_id IS NOT NULL GROUP BY patient_id"""
+)
+
+MODEL_INVENTORY = r"""
+WITH f AS (
+  SELECT DISTINCT regexp_extract(name, '^screening_model_([0-9]{8}_[0-9]{6})\.pkl$', 1) AS model_version
+  FROM model_files WHERE regexp_matches(name, '^screening_model_([0-9]{8}_[0-9]{6})\.pkl$')),
+m AS (SELECT model_version, CAST(len(feature_columns) AS INTEGER) AS feature_count, metrics.accuracy AS macc
+      FROM model_metadata),
+p AS (SELECT model_version, CAST(count(*) AS BIGINT) AS history_rows, arg_max(accuracy, metric_timestamp) AS hacc
+      FROM model_performance GROUP BY 1),
+v AS (SELECT model_version FROM f UNION SELECT model_version FROM m UNION SELECT model_version FROM p)
+SELECT v.model_version, f.model_version IS NOT NULL AS has_file, m.model_version IS NOT NULL AS has_metadata,
+  coalesce(p.history_rows, 0) AS history_rows, m.feature_count,
+  CASE WHEN m.macc IS NOT NULL AND p.hacc IS NOT NULL THEN abs(m.macc - p.hacc) <= 1e-9 END AS accuracy_matches
+FROM v LEFT JOIN f ON f.model_version = v.model_version LEFT JOIN m ON m.model_version = v.model_version
+LEFT JOIN p ON p.model_version = v.model_version
+"""
+
+LOG_PERFORMANCE = _with_log(
+    f"""SELECT TIMESTAMPTZ '2025-07-07 00:00:00+00' AS metric_timestamp, model_version, accuracy,
+  precision AS precision_score, recall, f1 AS f1_score, CAST(support AS INTEGER) AS total_predictions,
+  CAST(tp + tn AS INTEGER) AS correct_predictions, CAST(2 * (tp + tn) - support AS DOUBLE) AS reward_sum,
+  (2 * (tp + tn) - support) / support AS avg_reward
+FROM (SELECT model_version, support, tp, tn, {_METRICS}
+      FROM (SELECT model_version, {_CONFUSION} FROM log WHERE actual_result IS NOT NULL GROUP BY 1))"""
+)
+
+
 # Report name -> statement, for the reports that a single SQL statement can state.
 STATEMENTS: dict[str, str] = {
     "canonical_log": CANONICAL_LOG,
@@ -420,4 +609,18 @@ STATEMENTS: dict[str, str] = {
     "symptom_summary": SYMPTOM_SUMMARY,
     "risk_assessment": RISK_ASSESSMENT,
     "retraining_set": RETRAINING_SET,
+    "validate_requests": VALIDATE_REQUESTS,
+    "parse_requests": PARSE_REQUESTS,
+    "require_symptoms": REQUIRE_SYMPTOMS,
+    "default_patient_ids": DEFAULT_PATIENT_IDS,
+    "validate_feedback": VALIDATE_FEEDBACK,
+    "unknown_feedback": UNKNOWN_FEEDBACK,
+    "feedback_receipts": FEEDBACK_RECEIPTS,
+    "lookup_prediction": LOOKUP_PREDICTION,
+    "feedback_api_responses": FEEDBACK_API_RESPONSES,
+    "apply_lab_results": APPLY_LAB_RESULTS,
+    "null_profile": NULL_PROFILE,
+    "patient_history": PATIENT_HISTORY,
+    "model_inventory": MODEL_INVENTORY,
+    "log_performance": LOG_PERFORMANCE,
 }
