@@ -566,6 +566,13 @@ FROM (SELECT model_version, support, tp, tn, {_METRICS}
 )
 
 
+PREPARE_TRAINING_DATA = f"""
+SELECT lab_no, sex, age, temperature, "Thick_Film", CAST(coalesce("Cases", 0) AS INTEGER) AS "Cases",
+  {", ".join(f'CAST(coalesce("{f}", 0) AS INTEGER) AS "{f}"' for f in FLAGS)}
+FROM encounters
+"""
+
+
 # Report name -> statement, for the reports that a single SQL statement can state.
 STATEMENTS: dict[str, str] = {
     "canonical_log": CANONICAL_LOG,
@@ -623,4 +630,5 @@ STATEMENTS: dict[str, str] = {
     "patient_history": PATIENT_HISTORY,
     "model_inventory": MODEL_INVENTORY,
     "log_performance": LOG_PERFORMANCE,
+    "prepare_training_data": PREPARE_TRAINING_DATA,
 }

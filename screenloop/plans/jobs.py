@@ -310,11 +310,6 @@ def feature_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(ws.table("features"))
 
 
-def prepare_training_data(spark: SparkSession, base: str) -> DataFrame:
-    ws = Workspace.create(spark, "prepare")
-    return pipeline.prepare_training_data(read_table(spark, base, "encounters"), ws)["training"]
-
-
 def weighted_patterns(spark: SparkSession, base: str) -> DataFrame:
     return prepare.weighted_patterns(_training(spark, base))
 
@@ -417,6 +412,14 @@ def export_predictions_csv(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.read_export(spark, path)
 
 
+def prepare_training_data(spark: SparkSession, export_path: str) -> DataFrame:
+    """Read the encounter CSV export at ``export_path``, profile and clean it, and replace
+    the training and feature tables; returns the training table as written."""
+    ws = Workspace.create(spark, "prepare")
+    raw = pipeline.read_encounter_export(spark, export_path)
+    return pipeline.prepare_training_data(raw, ws)["training"]
+
+
 def daily_training_run(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace.create(spark, "daily")
     return pipeline.daily_training_run(

@@ -30,6 +30,7 @@ from screenloop.schema import (
     CANONICAL_COLUMNS,
     DAILY_THRESHOLD,
     EPSILON,
+    EXPORT_SCHEMA,
     FLAGS,
     GBT_PARAMS,
     LABEL,
@@ -42,7 +43,7 @@ from screenloop.schema import (
     TEST_SIZE,
     TOTAL_THRESHOLD,
 )
-from screenloop.sources.tables import Workspace, checkpoint_root, table_overwrite
+from screenloop.sources.tables import Workspace, checkpoint_root, csv_ingest, table_overwrite
 
 
 def _ddl(schema) -> str:
@@ -53,6 +54,14 @@ def _ddl(schema) -> str:
 # Data preparation and table initialisation
 
 
+def read_encounter_export(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read the encounter CSV export with its header row.
+
+    By default the export's declared types are applied to its columns in file order; with
+    ``infer`` Spark infers them instead. Header names keep their spaces until cleaning."""
+    return csv_ingest(spark, path, None if infer else EXPORT_SCHEMA)
+
+
 def prepare_training_data(raw_encounters: DataFrame, ws: Workspace) -> dict[str, DataFrame]:
     """Profile the export, clean it, and replace the training and feature tables.
 

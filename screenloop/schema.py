@@ -59,6 +59,26 @@ ENCOUNTER_COLUMNS: tuple[str, ...] = (
     *FLAGS,
 )
 
+# Header of the encounter CSV export: five names are written with spaces.
+EXPORT_HEADER: tuple[str, ...] = (
+    "lab_no",
+    "sex",
+    "age",
+    "temperature",
+    "Thick Film",
+    "Cases",
+    "chill_cold",
+    "headache",
+    "fever",
+    "generalized body pain",
+    "abdominal pain",
+    "Loss of appetite",
+    "joint pain",
+    "vomiting",
+    "nausea",
+    "diarrhea",
+)
+
 ENCOUNTER_SCHEMA = T.StructType(
     [
         T.StructField("lab_no", T.StringType()),
@@ -71,6 +91,11 @@ ENCOUNTER_SCHEMA = T.StructType(
     ]
 )
 
+# The export's declared types under its own (spaced) header names.
+EXPORT_SCHEMA = T.StructType(
+    [T.StructField(name, field.dataType) for name, field in zip(EXPORT_HEADER, ENCOUNTER_SCHEMA.fields)]
+)
+
 # Column order of the canonical prediction log that every report reads.
 CANONICAL_COLUMNS: tuple[str, ...] = (
     "prediction_id",
