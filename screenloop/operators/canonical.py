@@ -115,3 +115,25 @@ def recent_slice(raw: DataFrame, n: int, ts: str = TS, key: str = ID) -> DataFra
             break
         size *= 2
     return raw.filter(F.col(ts) >= F.timestamp_micros(F.lit(row["oldest"])))
+
+
+def materialize_canonical_log(log: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+    """Write the canonical log once as a catalog table bucketed and sorted by
+    ``prediction_id``, and return the table.
+
+    Reports then read one row per prediction without deduplicating the raw log again, and
+    joins on ``prediction_id`` (lab results, lookups) find the table already partitioned by
+    the key, so only the other side is shuffled. Spark reuses a bucketing only when it has at
+    least as many buckets as the shuffle partitions of the join, so ``buckets`` defaults to
+    ``spark.sql.shuffle.partitions``; size that setting so a bucket holds a few hundred
+    megabytes."""
+    if buckets is None:
+        buckets = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        log.repartition(buckets, ID)
+        .write.format("parquet")
+        .bucketBy(buckets, ID)
+        .sortBy(ID)
+        .saveAsTable(table)
+    )
+    return log.sparkSession.table(table)

@@ -576,6 +576,7 @@ FROM encounters
 # Report name -> statement, for the reports that a single SQL statement can state.
 STATEMENTS: dict[str, str] = {
     "canonical_log": CANONICAL_LOG,
+    "canonical_log_table": CANONICAL_LOG,
     "prediction_summary": PREDICTION_SUMMARY,
     "daily_accuracy": DAILY_ACCURACY,
     "feedback_progress": FEEDBACK_PROGRESS,

@@ -429,3 +429,11 @@ def daily_training_run(spark: SparkSession, base: str) -> DataFrame:
         ws,
         DEFAULT_AS_OF,
     )
+
+
+def canonical_log_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the canonical log as a table bucketed by prediction id and return it."""
+    from screenloop.operators.canonical import materialize_canonical_log
+
+    ws = Workspace.create(spark, "canonical")
+    return materialize_canonical_log(_log(spark, base), ws.table("prediction_log"))

@@ -112,3 +112,22 @@ def test_scans_read_only_needed_columns(spark, sf001):
     for scan in scans:
         read = scan.split("ReadSchema:")[1]
         assert "prediction_timestamp" in read and "diarrhea" not in read and "confidence" not in read
+
+
+def test_bucketed_log_joins_results_without_shuffling_the_log(spark, sf001):
+    from screenloop.operators import feedback
+    from screenloop.operators.canonical import materialize_canonical_log
+    from screenloop.sources.tables import Workspace
+
+    ws = Workspace.create(spark, "test_bucketed")
+    log = canonicalize_log(read_table(spark, sf001, "predictions"))
+    table = materialize_canonical_log(log, ws.table("prediction_log"))
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, log.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = feedback.apply_lab_results(table, read_table(spark, sf001, "lab_results"))
+        lines = _plan(joined).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "prediction_log" in line and "FileScan" in line)
+        assert "Exchange" not in lines[scan - 1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
