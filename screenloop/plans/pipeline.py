@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenloop.functions.exprs import timestamp_lit, version_from_ts
+from screenloop.functions.exprs import timestamp_lit, unit_draw, version_from_ts
 from screenloop.operators import model as mdl
 from screenloop.operators.canonical import newest
 from screenloop.operators.filters import feedback_since, filter_log, filter_status
@@ -255,6 +255,37 @@ def evaluate_challenger_run(
         split.unpersist()
 
 
+def holdout_comparison(
+    training: DataFrame,
+    log: DataFrame,
+    champion: PipelineModel,
+    as_of: str,
+    days: int = RETRAIN_WINDOW_DAYS,
+    holdout_fraction: float = 0.2,
+    seed: int = SPLIT_SEED,
+) -> tuple[DataFrame, PipelineModel]:
+    """Score the deployed model and a challenger on the same held-out recent feedback.
+
+    Recent confirmed predictions are split by a seeded hash of their id: the held-out part is
+    never trained on; the challenger trains on the training rows plus the rest. Returns two
+    rows (model 'champion' and 'challenger': rows, accuracy, precision, recall, f1) and the
+    challenger. This removes the bias of judging a challenger on its own training feedback."""
+    recent = feedback_since(log, as_of, days)
+    held = unit_draw(F.col("prediction_id"), seed, "holdout") < F.lit(holdout_fraction)
+    held_out = recent.filter(held)
+    rest = log.join(held_out.select("prediction_id"), "prediction_id", "left_anti")
+    rset = retraining_set(training, rest, as_of, days)
+    challenger = mdl.fit_classifier(rset)
+    rows = held_out.select(*FLAGS, F.col("actual_result").cast("int").alias("_y"))
+    scored = mdl.score(champion, rows, keep=["_y"]).withColumn("model", F.lit("champion")).unionByName(
+        mdl.score(challenger, rows, keep=["_y"]).withColumn("model", F.lit("challenger"))
+    )
+    m = binary_metrics(scored, by=["model"], predicted="prediction", actual="_y").select(
+        "model", F.col("support").alias("rows"), "accuracy", "precision", "recall", "f1"
+    )
+    return m.sparkSession.createDataFrame(m.collect(), m.schema), challenger
+
+
 def learning_cycle(
     training: DataFrame,
     log: DataFrame,
@@ -265,6 +296,7 @@ def learning_cycle(
     total: int = TOTAL_THRESHOLD,
     days: int = RETRAIN_WINDOW_DAYS,
     min_gain: float = MIN_ACCURACY_GAIN,
+    champion: PipelineModel | None = None,
 ) -> DataFrame:
     """One continuous-learning run, returning one status row.
 
@@ -275,7 +307,9 @@ def learning_cycle(
 
     The challenger is judged on feedback that is mostly in its own training set, against a
     score stored from different data; that bias is kept deliberately so that decisions
-    match the scheduled job's."""
+    match the scheduled job's. Passing the deployed ``champion`` switches to the fair mode:
+    both models are scored on the same held-out feedback (``holdout_comparison``) and the
+    gain is measured between them."""
     spark = log.sparkSession
     schema = (
         "status string, reason string, trigger string, model_version string, new_accuracy double, "
@@ -285,9 +319,15 @@ def learning_cycle(
     if trig["decision"] == "skipped":
         reason = f"Insufficient feedback - Daily: {trig['daily_count']}/{daily}, Total: {trig['total_count']}/{total}"
         return spark.createDataFrame([("skipped", reason, "skipped", None, None, None, None, None, None)], schema)
-    metrics, model = evaluate_challenger_run(training, log, as_of, days)
-    fb = metrics.filter(F.col("dataset") == "feedback").first()
-    base = latest_performance(perf).first()
+    if champion is not None:
+        compared, model = holdout_comparison(training, log, champion, as_of, days)
+        fb = compared.filter(F.col("model") == "challenger").first()
+        base_row = compared.filter(F.col("model") == "champion").first()
+        base = {"accuracy": base_row["accuracy"], "f1_score": base_row["f1"]} if base_row else None
+    else:
+        metrics, model = evaluate_challenger_run(training, log, as_of, days)
+        fb = metrics.filter(F.col("dataset") == "feedback").first()
+        base = latest_performance(perf).first()
     version = spark.range(1).select(version_from_ts(timestamp_lit(as_of))).first()[0]
     new_acc = float(fb["accuracy"]) if fb else 0.0
     new_f1 = float(fb["f1"]) if fb else 0.0
