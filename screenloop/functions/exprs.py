@@ -11,11 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from screenloop.schema import FLAGS
-
-
-def col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+from screenloop.schema import FLAGS, VERSION_FORMAT
 
 
 def count_if(cond: Column) -> Column:
@@ -45,11 +41,6 @@ def pct2(num: Column, den: Column) -> Column:
     return (scaled.cast("double") / 100.0).alias("pct")
 
 
-def round_half_up(x: Column, places: int = 2) -> Column:
-    """Round a double half away from zero (Spark's ``round``), returned as a double."""
-    return F.round(x, places).cast("double")
-
-
 def timestamp_lit(ts: str) -> Column:
     """A UTC timestamp literal from ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.to_timestamp(F.lit(ts))
@@ -82,7 +73,7 @@ def unit_draw(key: Column, seed: int, salt: str) -> Column:
 
 def version_from_ts(ts: Column) -> Column:
     """Model version text ``yyyyMMdd_HHmmss`` of a timestamp (session time zone)."""
-    return F.date_format(ts, "yyyyMMdd_HHmmss")
+    return F.date_format(ts, VERSION_FORMAT)
 
 
 def iso_micros(ts: Column) -> Column:

@@ -194,7 +194,19 @@ def lookup_prediction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
-    return intake.validate_requests(read_table(spark, base, "prediction_requests"))
+    """Check every request, keep the checked requests as a table, and quarantine the
+    rejected ones with their errors; returns each request's verdict."""
+    ws = Workspace.create(spark, "intake")
+    accepted, rejected = intake.split_requests(read_table(spark, base, "prediction_requests"))
+    accepted.write.format("parquet").saveAsTable(ws.table("accepted_requests"))
+    rejected.write.format("parquet").saveAsTable(ws.table("rejected_requests"))
+    ok = spark.table(ws.table("accepted_requests")).select(
+        "request_id", "received_at", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("errors")
+    )
+    bad = spark.table(ws.table("rejected_requests")).select(
+        "request_id", "received_at", F.lit(False).alias("valid"), "errors"
+    )
+    return ok.unionByName(bad)
 
 
 def parse_requests(spark: SparkSession, base: str) -> DataFrame:

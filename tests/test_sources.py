@@ -83,3 +83,25 @@ def test_export_csv_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, written.collect()))
     assert sorted(r["prediction_id"] for r in back.collect()) == ["p3"]
     assert back.filter(F.col("model_correct").isNull()).count() == 0
+
+
+def test_table_scan_projects_and_previews(spark):
+    from screenloop.sources.tables import table_overwrite, table_scan
+
+    ws = Workspace.create(spark, "test_scan")
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(10)], "k int, v string")
+    table_overwrite(df, ws.table("t"))
+    assert table_scan(spark, ws.table("t"), ["v"], limit=3).columns == ["v"]
+    assert table_scan(spark, ws.table("t"), limit=3).count() == 3
+    table_overwrite(df.select("k"), ws.table("t"))
+    assert spark.table(ws.table("t")).columns == ["k"]
+
+
+def test_validate_requests_job_quarantines_rejected(spark, small):
+    from screenloop.operators import intake
+    from screenloop.plans import jobs
+    from screenloop.sources.tables import read_table
+
+    got = sorted(map(tuple, jobs.validate_requests(spark, small).collect()))
+    want = sorted(map(tuple, intake.validate_requests(read_table(spark, small, "prediction_requests")).collect()))
+    assert got == want

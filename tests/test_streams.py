@@ -75,6 +75,11 @@ def test_result_stream_equals_batch(spark, small, tmp_path):
     got = streams.current_log(spark, log_path, folders)
     want = feedback.apply_lab_results(canonicalize_log(predictions), messages, forms)
     assert _rows(got) == _rows(want)
+    unknown = {r["message_id"] for r in streams.unknown_results(spark, folders).collect()}
+    final_unknown = {r["message_id"] for r in feedback.unknown_feedback(canonicalize_log(predictions), messages).collect()}
+    # Ids unknown at the end were unknown when their message arrived; some others were only
+    # unknown until their prediction was logged.
+    assert final_unknown <= unknown
 
 
 def test_retrain_signal_equals_brute_force(spark, small, tmp_path):
