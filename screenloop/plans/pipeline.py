@@ -7,6 +7,8 @@ a count, a gate) come back to the driver to choose the next step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,29 +122,44 @@ def training_fingerprint(train: DataFrame, label: str = LABEL, params: dict | No
     return f"{h['h']}-{h['n']}-{tag}".replace(".", "p")
 
 
-def fit_or_load(train: DataFrame, label: str = LABEL, params: dict | None = None) -> PipelineModel:
-    """The classifier for this training input: loaded from the model store when the same
-    patterns were fitted before, else fitted and saved there. A fit is deterministic in its
-    weighted patterns and parameters, so reuse returns the same model."""
-    spark = train.sparkSession
-    path = f"{model_store(spark)}/gbt-{training_fingerprint(train, label, params)}"
+def _store_entry(train: DataFrame, label: str, params: dict | None) -> str:
+    return f"{model_store(train.sparkSession)}/gbt-{training_fingerprint(train, label, params)}"
+
+
+def _load_stored(spark: SparkSession, entry: str) -> PipelineModel | None:
+    """The model of a store entry, if one was completely written (its marker exists)."""
     try:
-        return PipelineModel.load(path)
+        marker = spark.read.text(f"{entry}/ready-*").first()
     except Exception:
-        model = mdl.fit_classifier(train, label=label, params=params)
-        remember(model, train, label, params)
-        return model
+        return None
+    return PipelineModel.load(f"{entry}/model-{marker['value']}") if marker else None
 
 
 def remember(model: PipelineModel, train: DataFrame, label: str = LABEL, params: dict | None = None) -> None:
     """Record a fitted model in the model store under its input's fingerprint, so that
-    scoring jobs on the same training input load it instead of fitting again."""
-    path = f"{model_store(train.sparkSession)}/gbt-{training_fingerprint(train, label, params)}"
-    try:
-        model.save(path)
-    except Exception:
-        # Already stored by an earlier fit of the same input; that copy is identical.
-        pass
+    scoring jobs on the same training input load it instead of fitting again.
+
+    The model is written under a fresh name and published by a marker written after it, so
+    a job lost half-way through saving leaves no entry that later jobs would try to load;
+    two jobs storing the same fit both leave valid, identical copies."""
+    entry = _store_entry(train, label, params)
+    if _load_stored(train.sparkSession, entry) is not None:
+        return
+    token = uuid.uuid4().hex
+    model.save(f"{entry}/model-{token}")
+    train.sparkSession.createDataFrame([(token,)], "value string").coalesce(1).write.text(f"{entry}/ready-{token}")
+
+
+def fit_or_load(train: DataFrame, label: str = LABEL, params: dict | None = None) -> PipelineModel:
+    """The classifier for this training input: loaded from the model store when the same
+    patterns were fitted before, else fitted and recorded there. A fit is deterministic in
+    its weighted patterns and parameters, so reuse returns the same model."""
+    stored = _load_stored(train.sparkSession, _store_entry(train, label, params))
+    if stored is not None:
+        return stored
+    model = mdl.fit_classifier(train, label=label, params=params)
+    remember(model, train, label, params)
+    return model
 
 
 def split_and_fit(training: DataFrame) -> tuple[DataFrame, PipelineModel]:

@@ -119,3 +119,20 @@ def test_epsilon_greedy_laws(spark, sf001):
     assert g.filter("NOT explored AND action <> greedy_case").count() == 0
     again = model.epsilon_greedy(log.repartition(5), epsilon=0.1)
     assert sorted(map(tuple, g.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_model_store_reuses_complete_entries_only(spark, small):
+    from screenloop.plans import pipeline
+
+    train = prepare.clean_encounters(read_table(spark, small, "encounters")).cache()
+    params = {"maxIter": 3}
+    entry = pipeline._store_entry(train, "Cases", params)
+    # A model folder without its marker (a save that never finished) is ignored.
+    model.fit_classifier(train, params=params).save(f"{entry}/model-unfinished")
+    assert pipeline._load_stored(spark, entry) is None
+    first = pipeline.fit_or_load(train, params=params)
+    again = pipeline.fit_or_load(train, params=params)
+    a = sorted(map(tuple, model.score(first, train).select("lab_no", "probability_positive").collect()))
+    b = sorted(map(tuple, model.score(again, train).select("lab_no", "probability_positive").collect()))
+    assert a == b
+    assert pipeline._load_stored(spark, entry) is not None
