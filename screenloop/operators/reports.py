@@ -321,3 +321,36 @@ def feedback_latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def pattern_calibration(log: DataFrame) -> DataFrame:
+    """Per symptom pattern (the ten flags): predictions, mean P(positive), confirmed rows and
+    the observed share of lab-positive results among them.
+
+    The classifier scores patterns, so this shows where its probabilities drift from the lab
+    results. At most 2^10 groups, so the partial aggregate leaves almost nothing to shuffle."""
+    p = F.col("prediction_probability")
+    g = log.groupBy(*FLAGS).agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.avg(p).alias("mean_probability"),
+        count_if(_confirmed()).alias("confirmed"),
+        count_if(_actual() == 1).alias("_positive"),
+    )
+    return g.select(
+        *FLAGS,
+        "predictions",
+        "mean_probability",
+        "confirmed",
+        ratio(F.col("_positive"), F.col("confirmed")).alias("observed_positive_rate"),
+        (F.col("mean_probability") - ratio(F.col("_positive"), F.col("confirmed"))).alias("calibration_gap"),
+    )
+
+
+def version_rollout(log: DataFrame) -> DataFrame:
+    """Predictions per prediction date and model version with the version's share of that
+    date, to see when a new model took over and which rows still came from an older one."""
+    per = log.groupBy(F.to_date("prediction_timestamp").alias("date"), "model_version").agg(
+        F.count(F.lit(1)).alias("predictions")
+    )
+    day_total = F.sum("predictions").over(Window.partitionBy("date"))
+    return per.select("date", "model_version", "predictions", ratio(F.col("predictions"), day_total).alias("share"))

@@ -573,6 +573,22 @@ FROM encounters
 """
 
 
+PATTERN_CALIBRATION = _with_log(
+    f"""SELECT {_FLAG_LIST}, predictions, mean_probability, confirmed,
+  positive / nullif(confirmed, 0) AS observed_positive_rate,
+  mean_probability - positive / nullif(confirmed, 0) AS calibration_gap
+FROM (SELECT {_FLAG_LIST}, CAST(count(*) AS BIGINT) AS predictions, avg(prediction_probability) AS mean_probability,
+        CAST(count_if(actual_result IS NOT NULL) AS BIGINT) AS confirmed, count_if(actual_result = 1) AS positive
+      FROM log GROUP BY ALL)"""
+)
+
+VERSION_ROLLOUT = _with_log(
+    f"""SELECT date, model_version, predictions, predictions / sum(predictions) OVER (PARTITION BY date) AS share
+FROM (SELECT {_day('prediction_timestamp')} AS date, model_version, CAST(count(*) AS BIGINT) AS predictions
+      FROM log GROUP BY 1, 2)"""
+)
+
+
 # Report name -> statement, for the reports that a single SQL statement can state.
 STATEMENTS: dict[str, str] = {
     "canonical_log": CANONICAL_LOG,
@@ -632,4 +648,6 @@ STATEMENTS: dict[str, str] = {
     "model_inventory": MODEL_INVENTORY,
     "log_performance": LOG_PERFORMANCE,
     "prepare_training_data": PREPARE_TRAINING_DATA,
+    "pattern_calibration": PATTERN_CALIBRATION,
+    "version_rollout": VERSION_ROLLOUT,
 }

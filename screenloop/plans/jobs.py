@@ -449,3 +449,11 @@ def canonical_log_table(spark: SparkSession, base: str) -> DataFrame:
 
     ws = Workspace.create(spark, "canonical")
     return materialize_canonical_log(_log(spark, base), ws.table("prediction_log"))
+
+
+def pattern_calibration(spark: SparkSession, base: str) -> DataFrame:
+    return reports.pattern_calibration(_log(spark, base))
+
+
+def version_rollout(spark: SparkSession, base: str) -> DataFrame:
+    return reports.version_rollout(_log(spark, base))
