@@ -396,6 +396,8 @@ def serve_prediction_requests(
     model_version: str | None,
     ws: Workspace | None = None,
     with_flags: bool = False,
+    epsilon: float | None = None,
+    seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Validate requests, score the accepted ones, log them as pending and answer each.
 
@@ -404,7 +406,9 @@ def serve_prediction_requests(
     class, both probabilities, the result text, the model version and their receipt time.
     With a workspace, accepted predictions are appended to the log table and rejected
     requests to a quarantine table with their errors. ``with_flags`` keeps the parsed flags
-    in the responses (NULL for rejected requests)."""
+    in the responses (NULL for rejected requests). With ``epsilon`` the answered class follows
+    the epsilon-greedy policy (a seeded per-request coin; probabilities unchanged); by default
+    serving answers the greedy class."""
     spark = requests.sparkSession
     checked = request_checks(requests.dropDuplicates(["request_id"]))
     parsed = checked.select(
@@ -422,6 +426,12 @@ def serve_prediction_requests(
         *[F.substring(F.sha2(F.concat(F.lit("request:"), F.col("request_id").cast("string")), 256), s, n)
           for s, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))],
     )
+    if epsilon is not None:
+        scored = scored.withColumn("prediction_id", pid)
+        policy = mdl.epsilon_greedy(
+            scored.withColumnRenamed("prediction", "_greedy"), "prediction_id", "_greedy", epsilon, seed
+        ).select("prediction_id", F.col("action").alias("prediction"))
+        scored = scored.drop("prediction").join(policy, "prediction_id").drop("prediction_id")
     accepted = scored.select(
         "request_id",
         F.lit("accepted").alias("status"),

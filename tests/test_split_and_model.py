@@ -136,3 +136,19 @@ def test_model_store_reuses_complete_entries_only(spark, small):
     b = sorted(map(tuple, model.score(again, train).select("lab_no", "probability_positive").collect()))
     assert a == b
     assert pipeline._load_stored(spark, entry) is not None
+
+
+def test_serving_explores_only_when_asked(spark, small):
+    from screenloop.plans import pipeline
+
+    requests = read_table(spark, small, "prediction_requests")
+    fitted = model.fit_classifier(prepare.clean_encounters(read_table(spark, small, "encounters")), params={"maxIter": 3})
+    greedy = {r["request_id"]: r for r in pipeline.serve_prediction_requests(requests, fitted, "v").collect()}
+    explored = {r["request_id"]: r for r in pipeline.serve_prediction_requests(requests, fitted, "v", epsilon=1.0).collect()}
+    assert greedy.keys() == explored.keys()
+    changed = [k for k, r in greedy.items() if r["status"] == "accepted" and r["prediction"] != explored[k]["prediction"]]
+    accepted = [k for k, r in greedy.items() if r["status"] == "accepted"]
+    assert 0.3 < len(changed) / len(accepted) < 0.7
+    assert all(greedy[k]["probability_positive"] == explored[k]["probability_positive"] for k in accepted)
+    none = {r["request_id"]: r["prediction"] for r in pipeline.serve_prediction_requests(requests, fitted, "v", epsilon=0.0).collect()}
+    assert none == {k: r["prediction"] for k, r in greedy.items()}
