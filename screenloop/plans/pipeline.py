@@ -335,7 +335,7 @@ def learning_cycle(
     trig = retrain_trigger(log, as_of, daily, total, days).first()
     if trig["decision"] == "skipped":
         reason = f"Insufficient feedback - Daily: {trig['daily_count']}/{daily}, Total: {trig['total_count']}/{total}"
-        return spark.createDataFrame([("skipped", reason, "skipped", None, None, None, None, None, None)], schema)
+        return spark.createDataFrame([("skipped", reason, None, None, None, None, None, None, None)], schema)
     if champion is not None:
         compared, model = holdout_comparison(training, log, champion, as_of, days)
         fb = compared.filter(F.col("model") == "challenger").first()

@@ -24,7 +24,8 @@ def inputs(spark, small):
 def test_cycle_skips_with_the_counts_in_the_reason(spark, inputs):
     training, log, perf = inputs
     r = pipeline.learning_cycle(training, log, perf, None, AS_OF, daily=10**6, total=10**6).first()
-    assert r["status"] == "skipped" and r["model_version"] is None
+    assert r["status"] == "skipped"
+    assert all(r[c] is None for c in r.asDict() if c not in ("status", "reason"))
     assert r["reason"].startswith("Insufficient feedback - Daily: ") and r["reason"].endswith("/1000000")
 
 
