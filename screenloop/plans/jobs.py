@@ -247,9 +247,10 @@ def feedback_api_responses(spark: SparkSession, base: str) -> DataFrame:
 def apply_lab_results(spark: SparkSession, base: str) -> DataFrame:
     """Merge results into the log, write the updated log and return it as written."""
     ws = Workspace.create(spark, "feedback")
-    updated = fb.apply_lab_results(
-        _log(spark, base), read_table(spark, base, "lab_results"), read_table(spark, base, "result_forms")
-    )
+    log = _log(spark, base)
+    messages = read_table(spark, base, "lab_results")
+    fb.unknown_feedback(log, messages).write.format("parquet").saveAsTable(ws.table("unknown_feedback"))
+    updated = fb.apply_lab_results(log, messages, read_table(spark, base, "result_forms"))
     updated.write.format("parquet").saveAsTable(ws.table("prediction_log"))
     return spark.table(ws.table("prediction_log"))
 

@@ -67,16 +67,19 @@ def read_encounter_export(spark: SparkSession, path: str, infer: bool = False) -
 def prepare_training_data(raw_encounters: DataFrame, ws: Workspace) -> dict[str, DataFrame]:
     """Profile the export, clean it, and replace the training and feature tables.
 
-    Returns the null profile and class balance (computed before and after cleaning, as
-    the preparation report shows them) and the training table as written."""
-    profile = null_profile(raw_encounters)
+    The preparation report -- NULL counts per column of the export before cleaning and the
+    class balance of the training table -- is written as two tables beside them. Returns the
+    report tables and the training table as written."""
+    spark = raw_encounters.sparkSession
+    table_overwrite(null_profile(raw_encounters), ws.table("export_null_profile"))
     training = clean_encounters(raw_encounters)
     table_overwrite(training, ws.table("training_data"))
-    stored = training.sparkSession.table(ws.table("training_data"))
+    stored = spark.table(ws.table("training_data"))
+    table_overwrite(class_balance(stored), ws.table("training_class_balance"))
     table_overwrite(feature_table(stored), ws.table("features"))
     return {
-        "null_profile": profile,
-        "class_balance": class_balance(stored),
+        "null_profile": spark.table(ws.table("export_null_profile")),
+        "class_balance": spark.table(ws.table("training_class_balance")),
         "training": stored,
     }
 
