@@ -10,6 +10,8 @@ Each stream is checkpointed, so a stopped query resumes where it left off. Write
   arrival order -- so no watermark ever drops a late result.
 - The retrain signal stores (window, prediction id) pairs and counts distinct ids per window
   on read, so replays and late messages never double count.
+- No micro-batch reads the prediction log: matching results to logged ids happens when the
+  views are read, so a batch's cost depends on its own size, not on the log's.
 """
 
 from __future__ import annotations
@@ -132,30 +134,26 @@ def _result_rows(messages: DataFrame | None, forms: DataFrame | None) -> DataFra
 def start_result_stream(
     messages: DataFrame | None,
     forms: DataFrame | None,
-    predictions_path: str,
     folders: StreamFolders,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Store accepted lab results from messages and forms as they arrive.
+    """Store accepted lab results from messages and forms as they arrive, whatever their age.
 
-    Accepted results go to the result store whatever their age. Results naming an id that
-    the log does not hold at that moment are reported in an ``unknown`` folder; they are
-    also kept in the store, so a prediction logged later still receives its result."""
+    Each micro-batch appends its accepted results to the result store and its rejected ones
+    (with the reason) to a rejects folder. Nothing in a batch reads the prediction log, so a
+    batch costs the same however large the log grows; matching to predictions, and reporting
+    ids the log does not hold, happen when the log view is read."""
     rows = _result_rows(messages, forms)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.filter(F.col("error").isNull()).drop("error").persist()
+        checked = batch.persist()
         try:
-            accepted.write.mode("append").parquet(folders.output("results"))
-            ids = batch.sparkSession.read.parquet(predictions_path).select("prediction_id")
-            accepted.filter(F.col("source") == MESSAGE).join(ids, "prediction_id", "left_anti").select(
-                F.col("source_id").alias("message_id"),
-                F.col("result_time").alias("received_at"),
-                "prediction_id",
-                F.lit("Prediction ID not found").alias("error"),
-            ).write.mode("append").parquet(folders.output("unknown"))
+            checked.filter(F.col("error").isNull()).drop("error").write.mode("append").parquet(
+                folders.output("results")
+            )
+            checked.filter(F.col("error").isNotNull()).write.mode("append").parquet(folders.output("rejects"))
         finally:
-            accepted.unpersist()
+            checked.unpersist()
 
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", folders.checkpoint)
     return _run(writer, available_now)
@@ -172,9 +170,21 @@ def current_log(spark: SparkSession, predictions_path: str, folders: StreamFolde
     return apply_feedback(log, results.dropDuplicates(["source", "source_id"]))
 
 
-def unknown_results(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Messages reported as naming an unknown prediction id, one row per message."""
-    return spark.read.parquet(folders.output("unknown")).dropDuplicates(["message_id"])
+def unknown_results(spark: SparkSession, predictions_path: str, folders: StreamFolders) -> DataFrame:
+    """Stored result messages naming a prediction id that the log does not hold, one row per
+    message, reported as the feedback API does."""
+    ids = spark.read.parquet(predictions_path).select("prediction_id")
+    messages = (
+        spark.read.parquet(folders.output("results"))
+        .filter(F.col("source") == MESSAGE)
+        .dropDuplicates(["source_id"])
+    )
+    return messages.join(ids, "prediction_id", "left_anti").select(
+        F.col("source_id").alias("message_id"),
+        F.col("result_time").alias("received_at"),
+        "prediction_id",
+        F.lit("Prediction ID not found").alias("error"),
+    )
 
 
 # ----------------------------------------------------------------------------- retrain signal
@@ -182,19 +192,15 @@ def unknown_results(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 def start_retrain_signal(
     messages: DataFrame,
-    log: DataFrame,
     folders: StreamFolders,
     slide: str = "24 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Assign each accepted message naming a logged prediction to its 24-hour windows
-    (UTC, starting at midnight, sliding by ``slide``) and store the (window, id) pairs."""
-    v = validate_feedback(messages).filter(F.col("error").isNull())
-    ids = log.select("prediction_id").distinct()
-    known = v.join(ids, "prediction_id", "inner")
-    pairs = known.select(
-        F.window("received_at", "24 hours", slide).alias("w"), "prediction_id"
-    ).select(
+    """Assign each accepted message to its 24-hour windows (UTC, starting at midnight,
+    sliding by ``slide``) and store the (window, prediction id) pairs. A batch touches only
+    its own messages; the check that an id is in the log happens when the signal is read."""
+    v = validate_feedback(messages).filter(F.col("error").isNull() & F.col("prediction_id").isNotNull())
+    pairs = v.select(F.window("received_at", "24 hours", slide).alias("w"), "prediction_id").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "prediction_id"
     )
 
@@ -205,10 +211,14 @@ def start_retrain_signal(
     return _run(writer, available_now)
 
 
-def retrain_signal(spark: SparkSession, folders: StreamFolders, threshold: int = DAILY_THRESHOLD) -> DataFrame:
-    """Confirmations (distinct prediction ids) per window and whether the window is busy
-    enough to fast-track retraining."""
-    pairs = spark.read.parquet(folders.output("pairs"))
+def retrain_signal(
+    spark: SparkSession, folders: StreamFolders, log: DataFrame, threshold: int = DAILY_THRESHOLD
+) -> DataFrame:
+    """Confirmations (distinct logged prediction ids) per window and whether the window is
+    busy enough to fast-track retraining."""
+    pairs = spark.read.parquet(folders.output("pairs")).join(
+        log.select("prediction_id"), "prediction_id", "left_semi"
+    )
     g = pairs.groupBy("window_start", "window_end").agg(
         F.count_distinct("prediction_id").alias("confirmations")
     )

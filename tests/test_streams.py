@@ -69,17 +69,14 @@ def test_result_stream_equals_batch(spark, small, tmp_path):
         streams.start_result_stream(
             _stream(spark, str(tmp_path / "m"), messages.schema),
             _stream(spark, str(tmp_path / "f"), forms.schema),
-            log_path,
             folders,
         ).awaitTermination()
     got = streams.current_log(spark, log_path, folders)
     want = feedback.apply_lab_results(canonicalize_log(predictions), messages, forms)
     assert _rows(got) == _rows(want)
-    unknown = {r["message_id"] for r in streams.unknown_results(spark, folders).collect()}
-    final_unknown = {r["message_id"] for r in feedback.unknown_feedback(canonicalize_log(predictions), messages).collect()}
-    # Ids unknown at the end were unknown when their message arrived; some others were only
-    # unknown until their prediction was logged.
-    assert final_unknown <= unknown
+    unknown = streams.unknown_results(spark, log_path, folders)
+    want_unknown = feedback.unknown_feedback(canonicalize_log(predictions), messages)
+    assert _rows(unknown) == _rows(want_unknown)
 
 
 def test_retrain_signal_equals_brute_force(spark, small, tmp_path):
@@ -90,9 +87,9 @@ def test_retrain_signal_equals_brute_force(spark, small, tmp_path):
         folders = streams.StreamFolders(str(tmp_path / f"signal-{hours}"))
         for _ in _waves(messages, landing + str(hours)):
             streams.start_retrain_signal(
-                _stream(spark, landing + str(hours), messages.schema), log, folders, slide=slide
+                _stream(spark, landing + str(hours), messages.schema), folders, slide=slide
             ).awaitTermination()
-        got = {r["window_start"]: r["confirmations"] for r in streams.retrain_signal(spark, folders).collect()}
+        got = {r["window_start"]: r["confirmations"] for r in streams.retrain_signal(spark, folders, log).collect()}
         ids = {r["prediction_id"] for r in log.select("prediction_id").collect()}
         accepted = intake.validate_feedback(messages).filter("error IS NULL").collect()
         want: dict = {}
