@@ -59,11 +59,9 @@ def fit_classifier(
         patterns.unpersist()
 
 
-def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Greedy class and both class probabilities for each row of ``df``.
-
-    Adds ``prediction`` (int), ``probability_negative`` and ``probability_positive``. The tree
-    ensemble is evaluated inside the JVM; nothing runs in Python per row."""
+def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Evaluate the ensemble on every row of ``df``: ``prediction`` (int),
+    ``probability_negative`` and ``probability_positive``. Runs inside the JVM."""
     features = model.stages[0].getInputCols()
     inputs = df.withColumns({f"_in_{f}": F.col(f).cast("double") for f in features})
     staged = PipelineModel(
@@ -88,6 +86,37 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) ->
     )
 
 
+def score(
+    model: PipelineModel, df: DataFrame, keep: list[str] | None = None, max_patterns: int = 1 << 16
+) -> DataFrame:
+    """Greedy class and both class probabilities for each row of ``df``.
+
+    The model is a function of the feature columns alone, so the distinct feature patterns
+    (at most 2^10 for ten 0/1 flags) are scored once and joined back to the rows. The
+    patterns are counted first and broadcast only when there are at most ``max_patterns`` of
+    them; beyond that every row is scored directly. Both ways give the same scores; the
+    join keeps the per-row work to one hash probe inside generated code."""
+    features = model.stages[0].getInputCols()
+    cols = keep if keep is not None else df.columns
+    patterns = df.select(*features).distinct()
+    if patterns.count() > max_patterns:
+        return score_rows(model, df, keep=cols)
+    table = score_rows(model, patterns).select(
+        *[F.col(f).alias(f"_pattern_{f}") for f in features],
+        "prediction",
+        "probability_negative",
+        "probability_positive",
+    )
+    match = F.lit(True)
+    for f in features:
+        match = match & df[f].eqNullSafe(table[f"_pattern_{f}"])
+    # The pattern table was counted above: at most ``max_patterns`` rows.
+    joined = df.join(F.broadcast(table), match, "left")
+    return joined.select(
+        *[df[c] for c in cols], "prediction", "probability_negative", "probability_positive"
+    )
+
+
 def epsilon_greedy(
     scored: DataFrame,
     key: str = "prediction_id",

@@ -152,3 +152,14 @@ def test_serving_explores_only_when_asked(spark, small):
     assert all(greedy[k]["probability_positive"] == explored[k]["probability_positive"] for k in accepted)
     none = {r["request_id"]: r["prediction"] for r in pipeline.serve_prediction_requests(requests, fitted, "v", epsilon=0.0).collect()}
     assert none == {k: r["prediction"] for k, r in greedy.items()}
+
+
+def test_pattern_scoring_equals_row_scoring(spark, fitted):
+    rows = [(f"r{i}", *[(i >> k) & 1 for k in range(10)]) for i in range(40)]
+    rows.append(("nulls", *([None] * 10)))  # made-up row with every flag missing
+    rows.append(("r0-copy", *([0] * 10)))
+    df = spark.createDataFrame(rows, "id string, " + ", ".join(f"{f} int" for f in FLAGS))
+    by_row = sorted(map(tuple, model.score_rows(fitted, df, keep=["id"]).collect()))
+    by_pattern = sorted(map(tuple, model.score(fitted, df, keep=["id"]).collect()))
+    fallback = sorted(map(tuple, model.score(fitted, df, keep=["id"], max_patterns=0).collect()))
+    assert by_row == by_pattern == fallback
