@@ -389,11 +389,9 @@ def serve_prediction_requests(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace.create(spark, "serve")
     fitted = _fitted_model(spark, base)
     version = ranking.latest_model(read_table(spark, base, "model_files")).first()
-    out = pipeline.serve_prediction_requests(
+    return pipeline.serve_prediction_requests(
         read_table(spark, base, "prediction_requests"), fitted, version["model_version"] if version else None, ws
     )
-    out.write.format("parquet").saveAsTable(ws.table("responses"))
-    return spark.table(ws.table("responses"))
 
 
 # ----------------------------------------------------------------------------- tables and exports

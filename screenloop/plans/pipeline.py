@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -407,14 +408,16 @@ def serve_prediction_requests(
     One response row per distinct request id. Accepted rows get a prediction id derived from
     the request id (so a replayed request gets the same id and is logged once), the greedy
     class, both probabilities, the result text, the model version and their receipt time.
-    With a workspace, accepted predictions are appended to the log table and rejected
-    requests to a quarantine table with their errors. ``with_flags`` keeps the parsed flags
+    With a workspace, accepted predictions are appended to the log table, rejected requests
+    to a quarantine folder with their errors, and the responses are written to a table that
+    is returned. ``with_flags`` keeps the parsed flags
     in the responses (NULL for rejected requests). With ``epsilon`` the answered class follows
     the epsilon-greedy policy (a seeded per-request coin; probabilities unchanged); by default
     serving answers the greedy class."""
     spark = requests.sparkSession
-    checked = request_checks(requests.dropDuplicates(["request_id"]))
-    parsed = checked.select(
+    # Parse first (row by row, no shuffle), then drop repeated request rows on the parsed
+    # columns: copies are identical, and the shuffle then moves flags instead of bodies.
+    parsed = request_checks(requests).select(
         "request_id",
         "received_at",
         "body",
@@ -423,7 +426,11 @@ def serve_prediction_requests(
         F.col("_patient_id").alias("patient_id"),
         *[F.col(f"_{f}").alias(f) for f in FLAGS],
     )
-    scored = mdl.score(model, parsed.filter(F.col("valid")).drop("errors", "valid", "body"))
+    if ws is not None:
+        # The log, the quarantine and the responses all read the parsed rows: parse once.
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = parsed.filter(F.col("valid")).drop("errors", "valid", "body").dropDuplicates(["request_id"])
+    scored = mdl.score(model, valid)
     pid = F.concat_ws(
         "-",
         *[F.substring(F.sha2(F.concat(F.lit("request:"), F.col("request_id").cast("string")), 256), s, n)
@@ -449,7 +456,7 @@ def serve_prediction_requests(
         F.col("received_at").alias("timestamp"),
         *FLAGS,
     )
-    rejected = parsed.filter(~F.col("valid")).select(
+    rejected = parsed.filter(~F.col("valid")).drop("body").dropDuplicates(["request_id"]).select(
         "request_id",
         F.lit("rejected").alias("status"),
         "errors",
@@ -472,9 +479,13 @@ def serve_prediction_requests(
             F.lit(None).cast("timestamp").alias("feedback_timestamp"),
             F.lit(None).cast("boolean").alias("model_correct"),
         ).write.insertInto(ws.table("predictions"))
-        checked.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors").write.mode(
-            "append"
-        ).parquet(ws.path("quarantine", "prediction_requests"))
+        parsed.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors").dropDuplicates(
+            ["request_id"]
+        ).write.mode("append").parquet(ws.path("quarantine", "prediction_requests"))
+        out = accepted.unionByName(rejected)
+        (out if with_flags else out.drop(*FLAGS)).write.format("parquet").saveAsTable(ws.table("responses"))
+        parsed.unpersist()
+        return spark.table(ws.table("responses"))
     out = accepted.unionByName(rejected)
     return out if with_flags else out.drop(*FLAGS)
 
