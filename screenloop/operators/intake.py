@@ -111,7 +111,11 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
 
 def split_requests(requests: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:
     """Accepted requests (parsed) and rejected requests (with their errors)."""
-    checked = request_checks(requests, body)
+    return split_checked(request_checks(requests, body), body)
+
+
+def split_checked(checked: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:
+    """Split the output of ``request_checks`` into accepted (parsed) and rejected requests."""
     accepted = checked.filter(F.col("valid")).select(
         "request_id",
         "received_at",

@@ -197,7 +197,9 @@ def validate_requests(spark: SparkSession, base: str) -> DataFrame:
     """Check every request, keep the checked requests as a table, and quarantine the
     rejected ones with their errors; returns each request's verdict."""
     ws = Workspace.create(spark, "intake")
-    accepted, rejected = intake.split_requests(read_table(spark, base, "prediction_requests"))
+    checked = intake.request_checks(read_table(spark, base, "prediction_requests"))
+    checked.write.format("parquet").saveAsTable(ws.table("checked_requests"))
+    accepted, rejected = intake.split_checked(spark.table(ws.table("checked_requests")))
     accepted.write.format("parquet").saveAsTable(ws.table("accepted_requests"))
     rejected.write.format("parquet").saveAsTable(ws.table("rejected_requests"))
     ok = spark.table(ws.table("accepted_requests")).select(
@@ -247,12 +249,14 @@ def feedback_api_responses(spark: SparkSession, base: str) -> DataFrame:
 def apply_lab_results(spark: SparkSession, base: str) -> DataFrame:
     """Merge results into the log, write the updated log and return it as written."""
     ws = Workspace.create(spark, "feedback")
-    log = _log(spark, base)
     messages = read_table(spark, base, "lab_results")
-    fb.unknown_feedback(log, messages).write.format("parquet").saveAsTable(ws.table("unknown_feedback"))
-    updated = fb.apply_lab_results(log, messages, read_table(spark, base, "result_forms"))
+    updated = fb.apply_lab_results(_log(spark, base), messages, read_table(spark, base, "result_forms"))
     updated.write.format("parquet").saveAsTable(ws.table("prediction_log"))
-    return spark.table(ws.table("prediction_log"))
+    written = spark.table(ws.table("prediction_log"))
+    # The written log has one row per prediction already, so the unknown-id report reads its
+    # ids instead of deduplicating the raw log a second time.
+    fb.unknown_feedback(written, messages).write.format("parquet").saveAsTable(ws.table("unknown_feedback"))
+    return written
 
 
 # ----------------------------------------------------------------------------- presentation
