@@ -18,6 +18,7 @@ from screenloop.operators import feedback as fb
 from screenloop.operators import filters, intake, metrics, model, prepare, present, ranking, reports
 from screenloop.operators.canonical import canonicalize_log, recent_slice
 from screenloop.plans import pipeline
+from screenloop.functions.exprs import timestamp_lit
 from screenloop.schema import DEFAULT_AS_OF, FLAGS, LABEL
 from screenloop.sources.tables import Workspace, read_table
 
@@ -30,6 +31,22 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
     return canonicalize_log(_raw(spark, base))
 
 
+def _confirmed_log(spark: SparkSession, base: str) -> DataFrame:
+    """The canonical log of confirmed predictions only, filtered before the dedup (copies are
+    identical), so pending rows never enter its shuffle."""
+    return canonicalize_log(_raw(spark, base).filter(F.col("actual_result").isNotNull()))
+
+
+def _feedback_window_log(spark: SparkSession, base: str, start, end) -> DataFrame:
+    """The canonical log restricted to results received in [start, end].
+
+    The window is a predicate on stored columns, so it is applied to the raw log (copies are
+    identical, so filtering commutes with the dedup) where it reaches the Parquet scan."""
+    fb_ts = F.col("feedback_timestamp")
+    raw = _raw(spark, base).filter(F.col("actual_result").isNotNull() & (fb_ts >= start) & (fb_ts <= end))
+    return canonicalize_log(raw)
+
+
 def _recent_log(spark: SparkSession, base: str, n: int, pending_only: bool = False) -> DataFrame:
     raw = _raw(spark, base)
     if pending_only:
@@ -63,7 +80,7 @@ def prediction_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_accuracy(_log(spark, base))
+    return reports.daily_accuracy(_confirmed_log(spark, base))
 
 
 def recent_report(spark: SparkSession, base: str) -> DataFrame:
@@ -83,11 +100,11 @@ def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def version_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    return reports.version_accuracy(_log(spark, base))
+    return reports.version_accuracy(_confirmed_log(spark, base))
 
 
 def confusion_counts(spark: SparkSession, base: str) -> DataFrame:
-    return reports.confusion_counts(_log(spark, base))
+    return reports.confusion_counts(_confirmed_log(spark, base))
 
 
 def canonical_log(spark: SparkSession, base: str) -> DataFrame:
@@ -123,11 +140,13 @@ def feedback_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_feedback(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_feedback(_log(spark, base), DEFAULT_AS_OF, 7)
+    end = timestamp_lit(DEFAULT_AS_OF)
+    start = F.date_sub(F.to_date(end), 7).cast("timestamp")
+    return reports.daily_feedback(_feedback_window_log(spark, base, start, end), DEFAULT_AS_OF, 7)
 
 
 def accuracy_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return reports.accuracy_alerts(_log(spark, base))
+    return reports.accuracy_alerts(_confirmed_log(spark, base))
 
 
 def risk_band_calibration(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +158,7 @@ def pending_backlog_aging(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feedback_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return reports.feedback_latency_quantiles(_log(spark, base))
+    return reports.feedback_latency_quantiles(_confirmed_log(spark, base))
 
 
 def recent_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -178,7 +197,9 @@ def filter_by_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feedback_since(spark: SparkSession, base: str) -> DataFrame:
-    return filters.feedback_since(_log(spark, base), DEFAULT_AS_OF, 30)
+    end = timestamp_lit(DEFAULT_AS_OF)
+    window = _feedback_window_log(spark, base, end - F.make_dt_interval(F.lit(30)), end)
+    return filters.feedback_since(window, DEFAULT_AS_OF, 30)
 
 
 def filter_log(spark: SparkSession, base: str) -> DataFrame:
@@ -282,27 +303,27 @@ def reward(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reward_totals(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.reward_totals(_log(spark, base))
+    return metrics.reward_totals(_confirmed_log(spark, base))
 
 
 def binary_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.binary_metrics(_log(spark, base))
+    return metrics.binary_metrics(_confirmed_log(spark, base))
 
 
 def version_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.version_daily_metrics(_log(spark, base))
+    return metrics.version_daily_metrics(_confirmed_log(spark, base))
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.classification_report(_log(spark, base))
+    return metrics.classification_report(_confirmed_log(spark, base))
 
 
 def retrain_trigger(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.retrain_trigger(_log(spark, base), DEFAULT_AS_OF)
+    return metrics.retrain_trigger(_confirmed_log(spark, base), DEFAULT_AS_OF)
 
 
 def promotion_gate(spark: SparkSession, base: str) -> DataFrame:
-    candidates = metrics.binary_metrics(_log(spark, base))
+    candidates = metrics.binary_metrics(_confirmed_log(spark, base))
     return metrics.promotion_gate(candidates, read_table(spark, base, "model_performance"))
 
 
@@ -336,7 +357,9 @@ def stratified_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def retraining_set(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.retraining_set(_training(spark, base), _log(spark, base), DEFAULT_AS_OF, 30)
+    end = timestamp_lit(DEFAULT_AS_OF)
+    window = _feedback_window_log(spark, base, end - F.make_dt_interval(F.lit(30)), end)
+    return prepare.retraining_set(_training(spark, base), window, DEFAULT_AS_OF, 30)
 
 
 # ----------------------------------------------------------------------------- models
