@@ -131,3 +131,26 @@ def test_bucketed_log_joins_results_without_shuffling_the_log(spark, sf001):
         assert "Exchange" not in lines[scan - 1]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_latency_quantiles_within_rank_tolerance(spark, sf001):
+    log = canonicalize_log(read_table(spark, sf001, "predictions"))
+    got = {r["model_version"]: r for r in reports.feedback_latency_quantiles(log).collect()}
+    rows = log.filter("actual_result IS NOT NULL AND feedback_timestamp >= prediction_timestamp").select(
+        "model_version", "prediction_timestamp", "feedback_timestamp"
+    ).collect()
+    by_version: dict[str, list[float]] = {}
+    for r in rows:
+        hours = (r["feedback_timestamp"] - r["prediction_timestamp"]).total_seconds() / 3600
+        by_version.setdefault(r["model_version"], []).append(hours)
+    assert set(got) == set(by_version)
+    for version, values in by_version.items():
+        values.sort()
+        n = len(values)
+        assert got[version]["confirmed"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[version][col]
+            lo = sum(1 for x in values if x < v - 1e-9)
+            hi = sum(1 for x in values if x <= v + 1e-9)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (version, col)
