@@ -30,7 +30,6 @@ from screenloop.operators.prepare import (
     weighted_patterns,
 )
 from screenloop.schema import (
-    CANONICAL_COLUMNS,
     DAILY_THRESHOLD,
     EPSILON,
     EXPORT_SCHEMA,
