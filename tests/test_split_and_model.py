@@ -163,3 +163,24 @@ def test_pattern_scoring_equals_row_scoring(spark, fitted):
     by_pattern = sorted(map(tuple, model.score(fitted, df, keep=["id"]).collect()))
     fallback = sorted(map(tuple, model.score(fitted, df, keep=["id"], max_patterns=0).collect()))
     assert by_row == by_pattern == fallback
+
+
+def test_weighted_patterns_fit_like_rows(spark, small):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    train = prepare.clean_encounters(read_table(spark, small, "encounters")).filter(F.col("Cases").isin(0, 1))
+    by_pattern = model.fit_classifier(train, params={"maxIter": 5})
+    rows = train.withColumn("Cases", F.col("Cases").cast("double")).withColumn("weight", F.lit(1.0))
+    by_row = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(FLAGS), outputCol="features"),
+            GBTClassifier(labelCol="Cases", weightCol="weight", maxIter=5, maxDepth=5, stepSize=0.1, seed=42),
+        ]
+    ).fit(rows)
+    pats = prepare.weighted_patterns(train)
+    a = {tuple(r[f] for f in FLAGS): r["probability_positive"] for r in model.score_rows(by_pattern, pats).collect()}
+    b = {tuple(r[f] for f in FLAGS): r["probability_positive"] for r in model.score_rows(by_row, pats).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-9
