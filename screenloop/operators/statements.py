@@ -589,6 +589,19 @@ FROM (SELECT {_day('prediction_timestamp')} AS date, model_version, CAST(count(*
 )
 
 
+PATIENT_HISTORY_PAGES = _with_log(
+    """SELECT patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY hour DESC) AS BIGINT) AS page,
+  hour, count, CAST(sum(count) OVER (PARTITION BY patient_id) AS BIGINT) AS total_count, predictions
+FROM (SELECT patient_id, date_trunc('hour', prediction_timestamp) AS hour, CAST(count(*) AS BIGINT) AS count,
+        list(struct_pack(prediction_id := prediction_id,
+                         timestamp := strftime(prediction_timestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'),
+                         prediction := predicted_case, probability := prediction_probability,
+                         actual_result := actual_result, model_correct := model_correct)
+             ORDER BY prediction_timestamp DESC, prediction_id DESC) AS predictions
+      FROM log WHERE patient_id IS NOT NULL GROUP BY 1, 2)"""
+)
+
+
 # Report name -> statement, for the reports that a single SQL statement can state.
 STATEMENTS: dict[str, str] = {
     "canonical_log": CANONICAL_LOG,
@@ -650,4 +663,5 @@ STATEMENTS: dict[str, str] = {
     "prepare_training_data": PREPARE_TRAINING_DATA,
     "pattern_calibration": PATTERN_CALIBRATION,
     "version_rollout": VERSION_ROLLOUT,
+    "patient_history_pages": PATIENT_HISTORY_PAGES,
 }

@@ -483,3 +483,7 @@ def pattern_calibration(spark: SparkSession, base: str) -> DataFrame:
 
 def version_rollout(spark: SparkSession, base: str) -> DataFrame:
     return reports.version_rollout(_log(spark, base))
+
+
+def patient_history_pages(spark: SparkSession, base: str) -> DataFrame:
+    return ranking.patient_history_pages(_log(spark, base))
