@@ -9,12 +9,15 @@ the same fit as on the rows themselves.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from screenloop.functions.exprs import unit_draw
 from screenloop.operators.metrics import binary_metrics
@@ -86,34 +89,54 @@ def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = Non
     )
 
 
-def score(
-    model: PipelineModel, df: DataFrame, keep: list[str] | None = None, max_patterns: int = 1 << 16
-) -> DataFrame:
+def _binary_thresholds_only(model: PipelineModel) -> bool:
+    """True when every split of the ensemble is ``feature <= t`` with 0 <= t < 1.
+
+    Then an integer feature value decides every split exactly as 0 does when it is <= 0, and
+    exactly as 1 does when it is >= 1 or missing (a missing value compares false and goes
+    right, like 1)."""
+    text = model.stages[-1].toDebugString
+    if " in {" in text or "not in" in text:
+        return False
+    thresholds = [float(t) for t in re.findall(r"feature \d+ <= ([-+0-9.eE]+)", text)]
+    return bool(thresholds) and all(0.0 <= t < 1.0 for t in thresholds)
+
+
+def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Greedy class and both class probabilities for each row of ``df``.
 
-    The model is a function of the feature columns alone, so the distinct feature patterns
-    (at most 2^10 for ten 0/1 flags) are scored once and joined back to the rows. The
-    patterns are counted first and broadcast only when there are at most ``max_patterns`` of
-    them; beyond that every row is scored directly. Both ways give the same scores; the
-    join keeps the per-row work to one hash probe inside generated code."""
+    With integer flags and splits between 0 and 1, the ensemble can only tell 2^k flag
+    patterns apart. Those patterns are generated (no pass over the data), scored once and
+    broadcast -- 2^k rows, at most 1,024 for ten flags -- and each row is matched to its
+    pattern by a hash probe: one pass over ``df``, no per-row tree evaluation. Otherwise each
+    row is scored directly. Both ways give the same scores."""
     features = model.stages[0].getInputCols()
     cols = keep if keep is not None else df.columns
-    patterns = df.select(*features).distinct()
-    if patterns.count() > max_patterns:
+    integral = all(
+        isinstance(df.schema[f].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) for f in features
+    )
+    if len(features) > 16 or not integral or not _binary_thresholds_only(model):
         return score_rows(model, df, keep=cols)
-    table = score_rows(model, patterns).select(
+    spark = df.sparkSession
+    bits = spark.range(1 << len(features)).select(
+        *[F.shiftright(F.col("id"), i).bitwiseAND(1).cast("int").alias(f) for i, f in enumerate(features)]
+    )
+    table = score_rows(model, bits).select(
         *[F.col(f).alias(f"_pattern_{f}") for f in features],
         "prediction",
         "probability_negative",
         "probability_positive",
     )
+    keyed = df.withColumns(
+        {f"_bit_{f}": F.when(F.col(f) <= 0, 0).otherwise(1) for f in features}
+    )
     match = F.lit(True)
     for f in features:
-        match = match & df[f].eqNullSafe(table[f"_pattern_{f}"])
-    # The pattern table was counted above: at most ``max_patterns`` rows.
-    joined = df.join(F.broadcast(table), match, "left")
+        match = match & (keyed[f"_bit_{f}"] == table[f"_pattern_{f}"])
+    # The pattern table has exactly 2^k rows (k <= 16), so its broadcast is bounded.
+    joined = keyed.join(F.broadcast(table), match, "inner")
     return joined.select(
-        *[df[c] for c in cols], "prediction", "probability_negative", "probability_positive"
+        *[keyed[c] for c in cols], "prediction", "probability_negative", "probability_positive"
     )
 
 

@@ -158,11 +158,14 @@ def test_pattern_scoring_equals_row_scoring(spark, fitted):
     rows = [(f"r{i}", *[(i >> k) & 1 for k in range(10)]) for i in range(40)]
     rows.append(("nulls", *([None] * 10)))  # made-up row with every flag missing
     rows.append(("r0-copy", *([0] * 10)))
+    rows.append(("odd", *([2, -1] * 5)))  # made-up out-of-range flag values
     df = spark.createDataFrame(rows, "id string, " + ", ".join(f"{f} int" for f in FLAGS))
     by_row = sorted(map(tuple, model.score_rows(fitted, df, keep=["id"]).collect()))
     by_pattern = sorted(map(tuple, model.score(fitted, df, keep=["id"]).collect()))
-    fallback = sorted(map(tuple, model.score(fitted, df, keep=["id"], max_patterns=0).collect()))
+    as_double = df.withColumns({f: df[f].cast("double") for f in FLAGS})
+    fallback = sorted(map(tuple, model.score(fitted, as_double, keep=["id"]).collect()))
     assert by_row == by_pattern == fallback
+    assert model._binary_thresholds_only(fitted)
 
 
 def test_weighted_patterns_fit_like_rows(spark, small):
