@@ -154,7 +154,11 @@ def risk_band_calibration(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pending_backlog_aging(spark: SparkSession, base: str) -> DataFrame:
-    return reports.pending_backlog_aging(_log(spark, base), DEFAULT_AS_OF)
+    # Pending rows up to as_of is a predicate on stored columns: filter before the dedup.
+    pending = _raw(spark, base).filter(
+        F.col("actual_result").isNull() & (F.col("prediction_timestamp") <= timestamp_lit(DEFAULT_AS_OF))
+    )
+    return reports.pending_backlog_aging(canonicalize_log(pending), DEFAULT_AS_OF)
 
 
 def feedback_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
