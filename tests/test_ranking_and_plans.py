@@ -154,3 +154,24 @@ def test_latency_quantiles_within_rank_tolerance(spark, sf001):
             hi = sum(1 for x in values if x <= v + 1e-9)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (version, col)
+
+
+def test_uncapped_running_accuracy_matches_brute_force(spark, sf001):
+    log = canonicalize_log(read_table(spark, sf001, "predictions"))
+    got = ranking.cumulative_accuracy(log, cap=None).select(
+        "position", "prediction_id", "cumulative_accuracy_pct"
+    ).collect()
+    rows = log.filter("actual_result IS NOT NULL").select(
+        "prediction_id", "prediction_timestamp", "model_correct"
+    ).collect()
+    rows.sort(key=lambda r: (r["prediction_timestamp"], r["prediction_id"]), reverse=True)
+    hits = 0
+    want = {}
+    for i, r in enumerate(rows, start=1):
+        hits += 1 if r["model_correct"] else 0
+        want[r["prediction_id"]] = (i, 100.0 * hits / i)
+    assert len(got) == len(want)
+    for r in got:
+        pos, pct = want[r["prediction_id"]]
+        assert r["position"] == pos
+        assert abs(r["cumulative_accuracy_pct"] - pct) < 1e-9
