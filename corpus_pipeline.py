@@ -1,5 +1,68 @@
-"""The corpus pipeline: from raw documents to token ids, in five stages."""
+"""The corpus pipeline: from raw documents to token ids, in five stages.
+
+Every stage reads what the one before it wrote. All but the last return the columns of the
+documents table; texts that a stage cuts also get their new length.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from screenloop.llm import boilerplate, bpe, decontamination, near_duplicates, quality_model
+from screenloop.llm.queries import vocabulary_path
+from screenloop.llm.staging import written
+
+MIN_QUALITY = 0.5
+
+
+def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are in ``texts`` (doc_id, text), with the texts from there."""
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    joined = docs.select(others).join(texts.select("doc_id", "text"), "doc_id")
+    return joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = quality_model.score_quality(docs, quality_model.fit_quality_model(docs, labels))
+    return docs.join(scored.filter(F.col("score") < MIN_QUALITY), "doc_id", "left_anti")
+
+
+def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut lines that stand on many sites."""
+    return _with_texts(docs, boilerplate.remove_boilerplate(docs))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return docs.join(near_duplicates.near_duplicates(docs).filter(~F.col("kept")), "doc_id", "left_anti")
+
+
+def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut benchmark passages out; drop documents that mostly consist of them."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _with_texts(docs, decontamination.remove_hits(decontamination.find_benchmark_hits(docs, benchmark)))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document left: doc_id, ids and n_tokens."""
+    return bpe.encode_texts(docs, vocabulary_path()).withColumn("n_tokens", F.size("ids"))
+
+
+STAGES = [
+    ("quality classifier", keep_good),
+    ("boilerplate lines", drop_boilerplate),
+    ("near duplicates", keep_one_of_each),
+    ("benchmark passages", cut_benchmarks),
+    ("token ids", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

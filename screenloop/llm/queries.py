@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenloop.llm import bpe, decontamination, quality_rules
+from screenloop.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    repeated_spans,
+    shards,
+    toxicity,
+    web_archive,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +53,60 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def _fold(parts: int) -> Column:
+    """Fixed part of the documents that a row belongs to, from its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the labels is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit_toxicity_model(docs, labels.filter(_fold(5) != 0))
+    return _judged(toxicity.score_toxicity(docs, model), _fold(5) == 0)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document. A third of the labels is held out from learning."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality_model.fit_quality_model(docs, labels.filter(_fold(3) != 1))
+    return _judged(quality_model.score_quality(docs, model), _fold(3) == 1)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, none above its byte limit."""
+    return shards.assign_shards(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one to keep of each."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left without it."""
+    return repeated_spans.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC packages and read back: one row per record."""
+    packages = web_archive.write_packages(_table(spark, folder, "pages"))
+    return web_archive.read_records(web_archive.read_index(packages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that stand on many sites."""
+    return boilerplate.remove_boilerplate(_table(spark, folder, "documents"))
