@@ -9,8 +9,8 @@ after the first grouping, so later lengths look at few of them:
    smallest name is sent. Equal strings choose equal anchors. Anchors with a unique name drop out.
 2. Surroundings. Around an anchor lies every repeated string through it. If the whole surroundings
    occur twice, all of it is repeated; long copies end here, whatever their number.
-3. Edges. Where only a part of the surroundings may repeat, each position in it is named at the full
-   length, once for each different surroundings, and the names are grouped exactly.
+3. Edges. Where only a part of the surroundings may repeat, half of them must on one side. If so, each
+   position is named at the full length, once for each different surroundings, and grouped exactly.
 """
 
 from __future__ import annotations
@@ -74,9 +74,10 @@ class _Named:
 
     def of_length(self, at: np.ndarray, length: int) -> np.ndarray:
         """Names of the strings of ``length`` bytes at the positions ``at``."""
-        names = self.long_names[at]
-        for step in range(self.long, length, self.long):
-            names = _joined(names, self.long_names[at + min(step, length - self.long)])
+        part, known = (self.long, self.long_names) if length >= self.long else (self.short, self.short_names)
+        names = known[at]
+        for step in range(part, length, part):
+            names = _joined(names, known[at + min(step, length - part)])
         return names
 
     def least(self) -> np.ndarray:
@@ -103,7 +104,11 @@ class _Named:
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Anchors of every text: doc_key, at (byte offset), name and around (name of surroundings)."""
+    """Anchors of every text: doc_key, at (byte offset), name, and the names of what lies around.
+
+    A repeated string reaches at least half of the way from its anchor to one side, so ``before``
+    and ``after`` name the anchor with half of its reach on either side.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,16 +117,19 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                 named = _Named(length, texts)
                 at = named.anchors()
                 doc = np.searchsorted(named.starts, at, "right") - 1
-                columns = (
-                    keys[first + doc],
-                    at - named.starts[doc],
-                    named.short_names[at].view(np.int64),
-                    named.surroundings(at, doc).view(np.int64),
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_key", "at", "name", "around"])
+                half = named.reach // 2
+                columns = {
+                    "doc_key": keys[first + doc],
+                    "at": at - named.starts[doc],
+                    "name": named.short_names[at].view(np.int64),
+                    "around": named.surroundings(at, doc).view(np.int64),
+                    "before": named.of_length(at - half, half + named.short).view(np.int64),
+                    "after": named.of_length(at, named.short + named.reach - half).view(np.int64),
+                }
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], list(columns))
 
     return docs.filter(F.octet_length("text") >= length).select("doc_key", "text").mapInArrow(
-        find, "doc_key long, at long, name long, around long"
+        find, "doc_key long, at long, name long, around long, before long, after long"
     )
 
 
@@ -162,32 +170,36 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Returns one row per input row: doc_id, n_bytes, ``spans`` (removed runs, as start and end
     offsets in bytes) and ``kept`` (the other bytes, joined). Texts are judged as they came in, and
-    no string crosses documents. NULL and empty texts have no bytes. Rows that repeat both doc_id
-    and text count as one document. Other columns are ignored.
+    no string crosses documents. NULL and empty texts have no bytes. A repeated row is a document of
+    its own, so nothing is left of either. Other columns are ignored.
     """
     keyed = docs.select("doc_id", row_key().alias("doc_key"), "text")
-    anchors = written(_anchors(keyed, length), "anchors")
-    again = anchors.groupBy("name").agg(F.min("around").alias("low"), F.max("around").alias("high"), F.count("*").alias("n"))
-    again = again.filter("n > 1").select("name", (F.col("low") != F.col("high")).alias("differ"))
-    anchors = written(anchors.join(again, "name"), "anchors")
+    found = _anchors(keyed, length)
+    again = found.groupBy("name").count().filter("count > 1").select("name")
+    anchors = written(found.join(again, "name"), "anchors")
 
     # One anchor stands for all with equal surroundings.
-    places = anchors.groupBy("name", "around", "differ").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_key", "at")).alias("first")
+    places = written(
+        anchors.groupBy("name", "around", "before", "after").agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "at")).alias("first")),
+        "places",
     )
     whole = anchors.join(places.filter("n > 1").select("name", "around"), ["name", "around"]).select("doc_key", "at")
     reach = length - (1 << max(0, (length // 3).bit_length() - 1))
-    edges = places.filter("differ").select("first.*").groupBy("doc_key").agg(F.sort_array(F.collect_list("at")).alias("edges"))
+    sides = [
+        places.join(places.groupBy("name", side).count().filter("count > 1").select("name", side), ["name", side]).select("first.*")
+        for side in ("before", "after")
+    ]
+    edges = sides[0].union(sides[1]).groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("edges"))
     covered = whole.groupBy("doc_key").agg(F.sort_array(F.collect_list("at")).alias("whole"))
 
     # Only documents with repeated anchors are needed from here on.
     marked = written(edges.join(covered, "doc_key", "full"), "marked")
-    texts = written(keyed.select("doc_key", "text").dropDuplicates(["doc_key"]).join(marked, "doc_key"), "texts")
+    texts = written(keyed.select("doc_key", "text").join(marked, "doc_key"), "texts")
     strings = written(_edge_strings(texts.filter("edges IS NOT NULL"), length), "strings")
     place = F.struct("doc_key", "at")
     twice = strings.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high")
-    starts = strings.join(twice.select("name"), "name").groupBy("doc_key").agg(F.sort_array(F.collect_list("at")).alias("starts"))
-    ranges = texts.select("doc_key", "whole").join(starts, "doc_key", "left").filter("whole IS NOT NULL OR starts IS NOT NULL")
+    starts = strings.join(twice.select("name"), "name").groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("starts"))
+    ranges = marked.select("doc_key", "whole").join(starts, "doc_key", "left").filter("whole IS NOT NULL OR starts IS NOT NULL")
     return _cut(keyed.join(ranges, "doc_key", "left"), length, reach)
 
 

@@ -45,3 +45,9 @@ def test_spans_equal_a_plain_search(spark, length):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_repeated_rows_leave_nothing(spark):
+    docs = documents(spark, [prose(random.Random(1), 90), "short"])
+    rows = remove_repeats(docs.union(docs)).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in rows) == [(0, b"")] * 2 + [(1, b"short")] * 2
