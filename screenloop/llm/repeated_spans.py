@@ -9,8 +9,10 @@ after the first grouping, so later lengths look at few of them:
    smallest name is sent. Equal strings choose equal anchors. Anchors with a unique name drop out.
 2. Surroundings. Around an anchor lies every repeated string through it. If the whole surroundings
    occur twice, all of it is repeated; long copies end here, whatever their number.
-3. Edges. Where only a part of the surroundings may repeat, half of them must on one side. If so, each
-   position is named at the full length, once for each different surroundings, and grouped exactly.
+3. Edges. Where only a part of the surroundings may repeat, half of them must on one side. If so, the
+   different surroundings of an anchor's name meet in one task, which names each position in them at
+   the full length. Names with very many surroundings send their positions' names to Spark instead,
+   so that no group has to fit a task.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from screenloop.llm.staging import row_key, text_blocks, written
 
 LENGTH = 200
 BLOCK_BYTES = 1 << 20
+#: Different surroundings of one anchor name that a single task compares.
+MAX_GROUP = 1000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,6 +159,73 @@ def _edge_strings(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("doc_key", "text", "edges").mapInArrow(name, "doc_key long, at long, name long")
 
 
+def _edge_surroundings(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes in reach of the given anchors: name, doc_key, at (offset of the first byte), part."""
+    schema = "name long, doc_key long, at long, part binary"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("doc_key").to_pylist()
+            for first, block in text_blocks(batch, "text", BLOCK_BYTES):
+                names, docs, places, parts = [], [], [], []
+                named = _Named(length, block)
+                least = named.least()
+                for i, (text, start) in enumerate(zip(block, named.starts.tolist())):
+                    for anchor in batch.column("edges")[first + i].values.to_pylist():
+                        low = max(0, anchor - named.reach)
+                        own = np.flatnonzero(least[start + low : start + anchor + 1] == named.short_names[start + anchor])
+                        names.append(named.short_names[start + anchor].view(np.int64))
+                        docs.append(keys[first + i])
+                        places.append(low + int(own[0]))
+                        parts.append(text[low + int(own[0]) : low + int(own[-1]) + length])
+                columns = [pa.array(c, pa.int64()) for c in (names, docs, places)] + [pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["name", "doc_key", "at", "part"])
+
+    return texts.select("doc_key", "text", "edges").mapInArrow(cut, schema)
+
+
+def _repeated_runs(parts: DataFrame, length: int) -> DataFrame:
+    """Runs of positions where strings start that occur in two places: doc_key, first and last.
+
+    Strings that are equal have equal anchors, so they meet in the partition of the anchor's name.
+    """
+
+    def runs(rows: list[dict]) -> pa.RecordBatch:
+        named = _Named(length, [r["part"] for r in rows])
+        at = np.flatnonzero(named.least())
+        row = np.searchsorted(named.starts, at, "right") - 1
+        doc = np.array([r["doc_key"] for r in rows])[row]
+        place = np.array([r["at"] for r in rows])[row] + at - named.starts[row]
+        name = named.of_length(at, length)
+        order = np.lexsort((place, doc, name))
+        name, doc, place = name[order], doc[order], place[order]
+        follows = name[1:] == name[:-1]
+        differs = follows & ((doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))
+        # Of each name's run in this order, all are repeated if any two places differ.
+        group = np.concatenate([[0], np.cumsum(~follows)])
+        repeated = np.bincount(group[1:], differs, minlength=group[-1] + 1)[group] > 0
+        doc, place = doc[repeated], place[repeated]
+        order = np.lexsort((place, doc))
+        doc, place = doc[order], place[order]
+        breaks = np.flatnonzero((doc[1:] != doc[:-1]) | (place[1:] > place[:-1] + 1)) + 1
+        first = np.concatenate([[0], breaks]) if len(doc) else breaks
+        last = np.concatenate([breaks, [len(doc)]])[: len(first)] - 1
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[first], place[first], place[last])], ["doc_key", "first", "last"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if len(rows) >= MAX_GROUP and row["name"] != rows[-1]["name"]:
+                    yield runs(rows)
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield runs(rows)
+
+    return parts.repartition("name").sortWithinPartitions("name").mapInArrow(find, "doc_key long, first long, last long")
+
+
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, end in sorted(ranges):
@@ -186,34 +257,40 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = anchors.join(places.filter("n > 1").select("name", "around"), ["name", "around"]).select("doc_key", "at")
     reach = length - (1 << max(0, (length // 3).bit_length() - 1))
     sides = [
-        places.join(places.groupBy("name", side).count().filter("count > 1").select("name", side), ["name", side]).select("first.*")
+        places.join(places.groupBy("name", side).count().filter("count > 1").select("name", side), ["name", side]).select("name", "first.*")
         for side in ("before", "after")
     ]
-    edges = sides[0].union(sides[1]).groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("edges"))
-    covered = whole.groupBy("doc_key").agg(F.sort_array(F.collect_list("at")).alias("whole"))
-
-    # Only documents with repeated anchors are needed from here on.
-    marked = written(edges.join(covered, "doc_key", "full"), "marked")
-    texts = written(keyed.select("doc_key", "text").join(marked, "doc_key"), "texts")
-    strings = written(_edge_strings(texts.filter("edges IS NOT NULL"), length), "strings")
-    place = F.struct("doc_key", "at")
-    twice = strings.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high")
-    starts = strings.join(twice.select("name"), "name").groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("starts"))
-    ranges = marked.select("doc_key", "whole").join(starts, "doc_key", "left").filter("whole IS NOT NULL OR starts IS NOT NULL")
-    return _cut(keyed.join(ranges, "doc_key", "left"), length, reach)
-
-
-def _cut(docs: DataFrame, length: int, reach: int) -> DataFrame:
-    """Apply the ranges around whole anchors and after repeated starts to the texts."""
+    sizes = places.groupBy("name").count()
+    edges = written(sides[0].union(sides[1]).distinct().join(sizes, "name"), "edges")
+
+    def texts(of: DataFrame) -> DataFrame:
+        lists = of.groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("edges"))
+        return keyed.select("doc_key", "text").join(lists, "doc_key")
+
+    runs = _repeated_runs(_edge_surroundings(texts(edges.filter(F.col("count") <= MAX_GROUP)), length), length)
+    crowded = edges.filter(F.col("count") > MAX_GROUP)
+    if not crowded.isEmpty():
+        strings = written(_edge_strings(texts(crowded), length), "strings")
+        place = F.struct("doc_key", "at")
+        twice = strings.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high")
+        again = strings.join(twice.select("name"), "name")
+        runs = runs.union(again.select("doc_key", F.col("at").alias("first"), F.col("at").alias("last")))
+    runs = runs.select("doc_key", F.struct("first", (F.col("last") + length).alias("last")).alias("range"))
+    ends = F.struct(F.greatest(F.col("at") - reach, F.lit(0)).alias("first"), (F.col("at") + length).alias("last"))
+    ranges = runs.union(whole.select("doc_key", ends)).groupBy("doc_key").agg(F.collect_list("range").alias("ranges"))
+    return _cut(keyed.join(ranges, "doc_key", "left"))
+
+
+def _cut(docs: DataFrame) -> DataFrame:
+    """Cut ``ranges`` of bytes out of the texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole, starts = batch.column("whole"), batch.column("starts")
+            column = batch.column("ranges")
             for first, texts in text_blocks(batch, "text", BLOCK_BYTES):
                 spans, kept = [], []
                 for i, text in enumerate(texts, first):
-                    ranges = [(max(0, a - reach), min(len(text), a + length)) for a in whole[i].as_py() or ()]
-                    ranges = _merged(ranges + [(a, a + length) for a in starts[i].as_py() or ()])
+                    ranges = _merged([(r["first"], min(len(text), r["last"])) for r in column[i].as_py() or ()])
                     ends = [0, *(x for r in ranges for x in r), len(text)]
                     kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])))
                     spans.append([{"start": a, "end": b} for a, b in ranges])
@@ -229,6 +306,6 @@ def _cut(docs: DataFrame, length: int, reach: int) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "whole", "starts").mapInArrow(
+    return docs.select("doc_id", "text", "ranges").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     )

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from screenloop.llm import repeated_spans
 from screenloop.llm.repeated_spans import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -25,8 +26,9 @@ def searched(texts: list[str | None], length: int) -> list[tuple[list[tuple[int,
     return out
 
 
-@pytest.mark.parametrize("length", [5, 20, 64, 200])
-def test_spans_equal_a_plain_search(spark, length):
+@pytest.mark.parametrize(("length", "group"), [(5, 1000), (20, 2), (64, 1000), (200, 1000), (200, 2)])
+def test_spans_equal_a_plain_search(spark, monkeypatch, length, group):
+    monkeypatch.setattr(repeated_spans, "MAX_GROUP", group)
     rng = random.Random(length)
     texts = list(ODD_TEXTS) + [prose(rng, n) for n in (5, 80, 400, 400)]
     shared = prose(rng, 2000)
