@@ -9,9 +9,8 @@ after the first grouping, so later lengths look at few of them:
    smallest name is sent. Equal strings choose equal anchors. Anchors with a unique name drop out.
 2. Surroundings. Around an anchor lies every repeated string through it. If the whole surroundings
    occur twice, all of it is repeated; long copies end here, whatever their number.
-3. Edges. Where only a part of the surroundings may repeat, half of them must on one side. If so, the
-   different surroundings of an anchor's name meet in one task, which names each position in them at
-   the full length. Names with very many surroundings send their positions' names to Spark instead,
+3. Edges. Where only a part of the surroundings may repeat, the different surroundings of an anchor's
+   name meet in one task, which names each position in them at the full length. Names with very many surroundings send their positions' names to Spark instead,
    so that no group has to fit a task.
 """
 
@@ -108,11 +107,7 @@ class _Named:
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """Anchors of every text: doc_key, at (byte offset), name, and the names of what lies around.
-
-    A repeated string reaches at least half of the way from its anchor to one side, so ``before``
-    and ``after`` name the anchor with half of its reach on either side.
-    """
+    """Anchors of every text: doc_key, at (byte offset), name and around (name of surroundings)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,19 +116,16 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                 named = _Named(length, texts)
                 at = named.anchors()
                 doc = np.searchsorted(named.starts, at, "right") - 1
-                half = named.reach // 2
                 columns = {
                     "doc_key": keys[first + doc],
                     "at": at - named.starts[doc],
                     "name": named.short_names[at].view(np.int64),
                     "around": named.surroundings(at, doc).view(np.int64),
-                    "before": named.of_length(at - half, half + named.short).view(np.int64),
-                    "after": named.of_length(at, named.short + named.reach - half).view(np.int64),
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], list(columns))
 
     return docs.filter(F.octet_length("text") >= length).select("doc_key", "text").mapInArrow(
-        find, "doc_key long, at long, name long, around long, before long, after long"
+        find, "doc_key long, at long, name long, around long"
     )
 
 
@@ -250,18 +242,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = written(found.join(again, "name"), "anchors")
 
     # One anchor stands for all with equal surroundings.
-    places = written(
-        anchors.groupBy("name", "around", "before", "after").agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "at")).alias("first")),
-        "places",
-    )
+    places = anchors.groupBy("name", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "at")).alias("first"))
+    places = written(places, "places")
     whole = anchors.join(places.filter("n > 1").select("name", "around"), ["name", "around"]).select("doc_key", "at")
     reach = length - (1 << max(0, (length // 3).bit_length() - 1))
-    sides = [
-        places.join(places.groupBy("name", side).count().filter("count > 1").select("name", side), ["name", side]).select("name", "first.*")
-        for side in ("before", "after")
-    ]
-    sizes = places.groupBy("name").count()
-    edges = written(sides[0].union(sides[1]).distinct().join(sizes, "name"), "edges")
+    sizes = places.groupBy("name").count().filter("count > 1")
+    edges = written(places.join(sizes, "name").select("first.*", "count"), "edges")
 
     def texts(of: DataFrame) -> DataFrame:
         lists = of.groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("edges"))
