@@ -6,7 +6,7 @@
    look-alikes that aren't near enough are ruled out by that bound alone.
 4. In every band bucket, the most typical members serve as pivots and all others are compared with
    them, on their full shingle sets. A bucket that is still split between components gets new
-   pivots. Work grows with the bucket, not with its square, and no pair is given up.
+   pivots, and only pairs across components are compared. No pair is given up, but few are needed.
 5. Confirmed links are joined into components.
 """
 
@@ -27,7 +27,8 @@ SHINGLE = 5
 SIMILARITY_PERCENT = 85
 #: 30 bands of 6 minima miss a pair at a similarity of 0.85 once in a million times.
 BANDS, BAND_ROWS = 30, 6
-PIVOTS = 16
+#: Pivots of each bucket in the first round; every further round doubles them.
+PIVOTS = 4
 BLOCK_BYTES = 1 << 20
 CHUNK = 1024
 
@@ -155,34 +156,38 @@ def _links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         .select("set_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
         .filter(100 * F.col("common") >= SIMILARITY_PERCENT * F.col("size"))
     )
-    members = written(members.select("bucket", "set_id").join(sizes, "set_id"), "members")
+    members = members.select("bucket", "set_id").join(sizes, "set_id").withColumn("component", F.col("set_id"))
 
-    links, done = None, 0
+    links, done, width = None, 0, PIVOTS
     order = Window.partitionBy("bucket").orderBy((F.col("common") / F.col("size")).desc(), "set_id")
     while True:
+        members = written(members, "members")
         # Spark applies a row_number limit before the shuffle as well, so a large bucket sends
         # only a few rows of each task to be ranked.
         pivots = (
-            members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= done + PIVOTS)
-            .filter(F.col("place") > done)
-            .select("bucket", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("common").alias("common_b"))
+            members.withColumn("place", F.row_number().over(order))
+            .filter(F.col("place") <= done + width).filter(F.col("place") > done)
+            .select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "common", "component")))
         )
-        most = F.least("common", "common_b")
         pairs = (
-            members.join(pivots, "bucket").filter(F.col("set_id") != F.col("b")).filter(_similar(most, F.col("size"), F.col("size_b")))
-            .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
+            members.join(pivots, "bucket").filter(F.col("component") != F.col("component_b"))
+            .filter(_similar(F.least("common", "common_b"), F.col("size"), F.col("size_b")))
+            .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
         )
         found = written(_confirmed(pairs, sets), "confirmed")
         links = found if links is None else links.union(found)
-        done += PIVOTS
-        large = members.join(members.groupBy("bucket").count().filter(F.col("count") > done).select("bucket"), "bucket")
+        done, width = done + width, 2 * width
+        large = members.groupBy("bucket").count().filter(F.col("count") > done).select("bucket")
         if large.isEmpty():
             return links
-        named = large.join(connected_components(links), F.col("set_id") == F.col("node"), "left").withColumn(
-            "component", F.coalesce("component", "set_id")
+        labels = connected_components(links).withColumnRenamed("node", "set_id")
+        named = written(
+            members.drop("component").join(large, "bucket").join(labels, "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")),
+            "named",
         )
-        split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-        members = written(members.join(split.select("bucket"), "bucket"), "members")
+        split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = named.join(split.filter("low <> high").select("bucket"), "bucket")
         if members.isEmpty():
             return links
 
