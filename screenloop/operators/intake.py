@@ -157,13 +157,18 @@ def validate_feedback(messages: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without leading and trailing white space of any kind (blanks, tabs, line breaks)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def parse_result_forms(forms: DataFrame) -> DataFrame:
     """Typed result entries: trimmed id, 0/1 result read from the chosen text, and a status.
 
     ``1 - Positive`` / ``Positive (1)`` read 1 and ``0 - Negative`` / ``Negative (0)`` read 0.
     A blank id or the placeholder ``Select`` is ``missing_id``; no readable result is
     ``missing_result``."""
-    pid = F.trim(F.col("prediction_id"))
+    pid = trimmed(F.col("prediction_id"))
     text = F.coalesce(F.col("result"), F.lit(""))
     result = F.when(text.contains("Positive"), 1).when(text.contains("Negative"), 0)
     status = (
@@ -200,7 +205,7 @@ def default_patient_ids(parsed: DataFrame, style: str = "web") -> DataFrame:
         generated = F.concat(F.lit("PATIENT_"), F.date_format(ts, "yyyyMMddHHmmss"), F.lit("_"), key)
     else:
         raise ValueError(f"unknown style {style!r}; expected 'web' or 'notebook'")
-    blank = F.col("patient_id").isNull() | (F.trim(F.col("patient_id")) == "")
+    blank = F.col("patient_id").isNull() | (trimmed(F.col("patient_id")) == "")
     return parsed.select(
         "request_id",
         F.when(blank, generated).otherwise(F.col("patient_id")).alias("patient_id"),

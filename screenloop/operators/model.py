@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,10 +30,12 @@ def fit_classifier(
     label: str = LABEL,
     features: tuple[str, ...] = FLAGS,
     params: dict | None = None,
+    classifier: ProbabilisticClassifier | None = None,
 ) -> PipelineModel:
     """Fit gradient-boosted trees (100 trees, depth 5, learning rate 0.1, seed 42 by default)
     on the flags in model order to predict ``label``. Rows with a label other than 0 or 1
-    cannot train a binary classifier and are left out."""
+    cannot train a binary classifier and are left out. Any other probabilistic ``classifier``
+    that accepts instance weights can take the trees' place."""
     params = {**GBT_PARAMS, **(params or {})}
     rows = train.filter(F.col(label).isin(0, 1))
     if tuple(features) == FLAGS:
@@ -44,20 +46,20 @@ def fit_classifier(
         {label: F.col(label).cast("double"), "weight": F.col("weight").cast("double")}
     )
     # The patterns are a few thousand rows at most; one partition keeps each boosting
-    # iteration to a single task instead of many near-empty ones.
-    patterns = patterns.coalesce(1).cache()
+    # iteration to a single task instead of many near-empty ones. The aggregate above still
+    # runs in parallel: only its result is moved.
+    patterns = patterns.repartition(1).cache()
     try:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
-        gbt = GBTClassifier(
-            featuresCol="features",
-            labelCol=label,
-            weightCol="weight",
-            maxIter=params["maxIter"],
-            maxDepth=params["maxDepth"],
-            stepSize=params["stepSize"],
-            seed=params["seed"],
-        )
-        return Pipeline(stages=[assembler, gbt]).fit(patterns)
+        if classifier is None:
+            classifier = GBTClassifier(
+                maxIter=params["maxIter"],
+                maxDepth=params["maxDepth"],
+                stepSize=params["stepSize"],
+                seed=params["seed"],
+            )
+        columns = {classifier.featuresCol: "features", classifier.labelCol: label, classifier.weightCol: "weight"}
+        return Pipeline(stages=[assembler, classifier.copy(columns)]).fit(patterns)
     finally:
         patterns.unpersist()
 
@@ -95,7 +97,7 @@ def _binary_thresholds_only(model: PipelineModel) -> bool:
     Then an integer feature value decides every split exactly as 0 does when it is <= 0, and
     exactly as 1 does when it is >= 1 or missing (a missing value compares false and goes
     right, like 1)."""
-    text = model.stages[-1].toDebugString
+    text = getattr(model.stages[-1], "toDebugString", "")
     if " in {" in text or "not in" in text:
         return False
     thresholds = [float(t) for t in re.findall(r"feature \d+ <= ([-+0-9.eE]+)", text)]

@@ -179,12 +179,22 @@ def stratified_split(
 
 
 def retraining_set(
-    training: DataFrame, log: DataFrame, as_of: str, days: int = 30, label: str = LABEL
+    training: DataFrame, log: DataFrame, as_of: str, days: int = 30, label: str = LABEL, keyed: bool = False
 ) -> DataFrame:
     """Original cleaned encounters plus the last ``days`` days of confirmed predictions
-    (result as label), all duplicates kept; ``origin`` tells the two parts apart."""
-    original = training.select(F.lit("training").alias("origin"), *FLAGS, F.col(label).cast("int"))
+    (result as label), all duplicates kept; ``origin`` tells the two parts apart.
+
+    With ``keyed``, each row carries a ``row_key`` (a hash of the whole encounter, or the
+    prediction id). Many rows agree in all flags; a split needs the key to deal them out."""
+    encounter = F.xxhash64(*[F.col(f"`{c}`") for c in training.columns]).cast("string")
+    original = training.select(
+        F.lit("training").alias("origin"), *FLAGS, F.col(label).cast("int"), encounter.alias("row_key")
+    )
     recent = feedback_since(log, as_of, days).select(
-        F.lit("feedback").alias("origin"), *FLAGS, F.col("actual_result").cast("int").alias(label)
+        F.lit("feedback").alias("origin"),
+        *FLAGS,
+        F.col("actual_result").cast("int").alias(label),
+        F.col("prediction_id").alias("row_key"),
     )
-    return original.unionByName(recent)
+    rows = original.unionByName(recent)
+    return rows if keyed else rows.drop("row_key")

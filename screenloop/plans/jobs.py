@@ -399,7 +399,9 @@ def refit_on_feedback(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evaluate_challenger(spark: SparkSession, base: str) -> DataFrame:
-    metrics_df, _ = pipeline.evaluate_challenger_run(_training(spark, base), _log(spark, base), DEFAULT_AS_OF)
+    end = timestamp_lit(DEFAULT_AS_OF)
+    recent = _feedback_window_log(spark, base, end - F.make_dt_interval(F.lit(30)), end)
+    metrics_df, _ = pipeline.evaluate_challenger_run(_training(spark, base), recent, DEFAULT_AS_OF)
     return metrics_df
 
 
@@ -412,7 +414,11 @@ def initial_training(spark: SparkSession, base: str) -> DataFrame:
 def learning_cycle(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace.create(spark, "cycle")
     return pipeline.learning_cycle(
-        _training(spark, base), _log(spark, base), read_table(spark, base, "model_performance"), ws, DEFAULT_AS_OF
+        _training(spark, base),
+        _confirmed_log(spark, base),
+        read_table(spark, base, "model_performance"),
+        ws,
+        DEFAULT_AS_OF,
     )
 
 

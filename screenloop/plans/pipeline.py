@@ -7,6 +7,7 @@ a count, a gate) come back to the driver to choose the next step.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
@@ -45,7 +46,7 @@ from screenloop.schema import (
     TEST_SIZE,
     TOTAL_THRESHOLD,
 )
-from screenloop.sources.tables import Workspace, checkpoint_root, csv_ingest, table_overwrite
+from screenloop.sources.tables import NO_TEXT, Workspace, checkpoint_root, csv_ingest, table_overwrite
 
 
 def _ddl(schema) -> str:
@@ -263,7 +264,7 @@ def evaluate_challenger_run(
     """Train a challenger on training rows plus recent feedback and measure it on its
     validation split and on the recent feedback (which overlaps its training rows, as the
     retraining job does; see ``learning_cycle``)."""
-    rset = retraining_set(training, log, as_of, days)
+    rset = retraining_set(training, log, as_of, days, keyed=True)
     split = stratified_split(rset, LABEL, TEST_SIZE, SPLIT_SEED).persist()
     try:
         model = mdl.fit_classifier(split.filter(F.col("split") == "train"))
@@ -518,9 +519,10 @@ def export_predictions_csv(
     # A capped export is at most ``cap`` rows, so it is written as a single part file; an
     # uncapped one keeps its partitions and is written in parallel.
     sink = out.coalesce(1) if cap is not None else out
-    sink.write.option("header", True).option(
-        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    ).csv(path)
+    # Ids are written as they are, with their outer blanks.
+    sink.write.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
     return out
 
 
@@ -533,7 +535,7 @@ def read_export(spark: SparkSession, path: str, include_symptoms: bool = True) -
     )
     if include_symptoms:
         schema += ", " + ", ".join(f"{f} int" for f in FLAGS)
-    return spark.read.option("header", True).option(
+    return spark.read.option("header", True).option("nullValue", NO_TEXT).option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     ).schema(schema).csv(path)
 
@@ -583,7 +585,9 @@ def daily_training_run(
     prepared = prepare_training_data(raw_encounters, ws)
     training = prepared["training"]
     n_rows = training.count()
-    summary, _ = initial_training(training, ws, as_of)
+    # A version is the time of its training: the initial model's lies a second before the cycle's.
+    earlier = (dt.datetime.fromisoformat(as_of) - dt.timedelta(seconds=1)).isoformat(sep=" ")
+    summary, _ = initial_training(training, ws, earlier)
     first = summary.first()
     cycle = learning_cycle(training, log, spark.table(ws.table("model_performance")), ws, as_of).first()
     schema = "step int, name string, status string, model_version string, detail string"

@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
     return df
 
 
+#: Read option for CSV: a text that no field holds. Only absent values then read as NULL, and quoted
+#: empty text stays empty text.
+NO_TEXT = "\x00"
+
+
 def csv_ingest(
     spark: SparkSession, path: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -36,7 +41,7 @@ def csv_ingest(
     With ``schema`` the declared types are used; without it Spark infers them, as the export
     reader of the screening notebooks does. Header names may contain spaces.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("nullValue", NO_TEXT)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,10 @@ def start_scoring(
     folders: StreamFolders,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Validate, score and log a stream of prediction requests (stateless per row).
+    """Validate, score and log a stream of prediction requests, each request once.
 
-    Each micro-batch appends its responses, its accepted predictions to the log folder and
+    Request ids seen are kept in the stream's state, so a copy that arrives in a later batch is
+    dropped as well. Each micro-batch appends its responses, its accepted predictions to the log folder and
     its rejected requests (with their errors) to a quarantine folder."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +89,8 @@ def start_scoring(
         finally:
             responses.unpersist()
 
-    writer = requests.writeStream.foreachBatch(each_batch).option("checkpointLocation", folders.checkpoint)
+    once = requests.dropDuplicates(["request_id"])
+    writer = once.writeStream.foreachBatch(each_batch).option("checkpointLocation", folders.checkpoint)
     return _run(writer, available_now)
 
 
@@ -161,11 +164,14 @@ def start_result_stream(
 
 def current_log(spark: SparkSession, predictions_path: str, folders: StreamFolders) -> DataFrame:
     """The prediction log with every stored result applied, latest winning: the view the
-    reports read while results keep streaming in."""
+    reports read while results keep streaming in. Before the first result there is no store yet;
+    a store that can't be read raises."""
     log = canonicalize_log(spark.read.parquet(predictions_path))
     try:
         results = spark.read.parquet(folders.output("results"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return log
     return apply_feedback(log, results.dropDuplicates(["source", "source_id"]))
 

@@ -27,15 +27,15 @@ def test_export_with_spaced_header_and_odd_rows(spark, tmp_path):
     raw = pipeline.read_encounter_export(spark, str(path))
     assert raw.columns == list(EXPORT_HEADER)
     profile = {r["column_name"]: r["null_count"] for r in null_profile(raw).collect()}
-    # The CSV reader reads a quoted empty field like an unquoted one: as NULL.
-    assert profile["Thick Film"] == 1 and profile["Cases"] == 1 and profile["age"] == 1 and profile["sex"] == 1
+    # A quoted empty field is empty text, an unquoted one is missing.
+    assert profile["Thick Film"] == 1 and profile["Cases"] == 1 and profile["age"] == 1 and profile["sex"] == 0
     clean = {r["lab_no"] + str(r["age"]): r for r in clean_encounters(raw).collect()}
     assert len(clean) == 4
     odd = clean["L2None"]
     assert odd["sex"] == " F " and odd["Thick_Film"] == "Positive (++)" and odd["temperature"] == 101.3
     assert odd["Cases"] == 0 and all(odd[f] == 0 for f in FLAGS)
     assert clean["L2999"]["sex"] == "m"
-    assert clean["L35"]["sex"] is None and clean["L35"]["headache"] == 0
+    assert clean["L35"]["sex"] == "" and clean["L35"]["headache"] == 0
     inferred = pipeline.read_encounter_export(spark, str(path), infer=True)
     assert dict(inferred.dtypes)["age"] == "int" and dict(inferred.dtypes)["temperature"] == "double"
 

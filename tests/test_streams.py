@@ -50,7 +50,8 @@ def test_scoring_stream_equals_batch(spark, small, tmp_path, quick_model):
     assert _rows(got) == _rows(want)
     logged = spark.read.parquet(folders.output("predictions"))
     accepted = want.filter("status = 'accepted'").count()
-    assert logged.select("prediction_id").distinct().count() == accepted
+    assert logged.count() == accepted  # each request once, also if copies came in different batches
+    assert spark.read.parquet(folders.output("quarantine")).count() == want.filter("status = 'rejected'").count()
     assert canonicalize_log(logged).count() == accepted
 
 
@@ -103,3 +104,13 @@ def test_retrain_signal_equals_brute_force(spark, small, tmp_path):
                 want.setdefault(start, set()).add(r["prediction_id"])
                 start -= dt.timedelta(hours=hours)
         assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_unreadable_result_store_raises(spark, small, tmp_path):
+    folders = streams.StreamFolders(str(tmp_path))
+    log = f"{small}/predictions.parquet"
+    assert streams.current_log(spark, log, folders).count() > 0  # no results yet
+    (tmp_path / "results").mkdir()
+    (tmp_path / "results" / "part-0.parquet").write_bytes(b"damaged file, made up for this test")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        streams.current_log(spark, log, folders).count()
