@@ -27,7 +27,7 @@ SHINGLE = 5
 SIMILARITY_PERCENT = 85
 #: 30 bands of 6 minima miss a pair at a similarity of 0.85 once in a million times.
 BANDS, BAND_ROWS = 30, 6
-#: Pivots of each bucket in the first round; every further round doubles them.
+#: Pivots of each bucket in the first round; every further round takes eight times as many.
 PIVOTS = 4
 BLOCK_BYTES = 1 << 20
 CHUNK = 1024
@@ -176,10 +176,13 @@ def _links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         )
         found = written(_confirmed(pairs, sets), "confirmed")
         links = found if links is None else links.union(found)
-        done, width = done + width, 2 * width
+        done, width = done + width, 8 * width
         large = members.groupBy("bucket").count().filter(F.col("count") > done).select("bucket")
         if large.isEmpty():
             return links
+        if found.isEmpty():  # components are as they were
+            members = members.join(large, "bucket")
+            continue
         labels = connected_components(links).withColumnRenamed("node", "set_id")
         named = written(
             members.drop("component").join(large, "bucket").join(labels, "set_id", "left")
