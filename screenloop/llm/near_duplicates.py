@@ -2,12 +2,13 @@
 
 1. Each text becomes a set of five-word shingles; texts with equal sets share one node.
 2. Many universal-hash minima are cut into bands; nodes that share a band are candidates.
-3. Shingles that only one candidate has bound its similarity to any other from above. Most
-   look-alikes that aren't near enough are ruled out by that bound alone.
+3. Two figures bound a pair's similarity from above: shingles that only one candidate has, and a
+   parity bitmap per set. Bits that differ between two bitmaps stand for shingles that only one of
+   the sets has, so most look-alikes that aren't near enough are ruled out without their sets.
 4. In every band bucket, the most typical members serve as pivots and all others are compared with
    them, on their full shingle sets. A bucket that is still split between components gets new
    pivots, and only pairs across components are compared. No pair is given up, but few are needed.
-5. Confirmed links are joined into components.
+5. Confirmed links are joined into components after every round.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIMILARITY_PERCENT = 85
 BANDS, BAND_ROWS = 30, 6
 #: Pivots of each bucket in the first round; every further round takes eight times as many.
 PIVOTS = 4
+#: Words of 64 bits in a set's parity bitmap.
+PARITY_WORDS = 4
 BLOCK_BYTES = 1 << 20
 CHUNK = 1024
 
@@ -105,25 +108,42 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit for every residue of the hashes: whether an odd number of shingles has it."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _shingles(docs: DataFrame) -> DataFrame:
-    """set_id and its full list of shingle hashes, for documents that carry a set_id."""
+    """set_id, its full list of shingle hashes and their parity bitmap, for documents with a set_id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_blocks(batch, "text", BLOCK_BYTES):
-                sets = [shingle_set(t).view(np.int64) for t in texts]
+                sets = [shingle_set(t) for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("set_id").slice(first, len(texts)), pa.array(sets, pa.list_(pa.int64()))],
-                    ["set_id", "shingles"],
+                    [
+                        batch.column("set_id").slice(first, len(texts)),
+                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                        pa.array([parity_bitmap(s) for s in sets], pa.list_(pa.int64())),
+                    ],
+                    ["set_id", "shingles", "parity"],
                 )
 
-    return docs.select("set_id", "text").mapInArrow(read, "set_id long, shingles array<long>")
+    return docs.select("set_id", "text").mapInArrow(read, "set_id long, shingles array<long>, parity array<long>")
 
 
 def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
     return 100 * shared >= SIMILARITY_PERCENT * (size_a + size_b - shared)
 
 
+def _most_shared() -> Column:
+    """Upper bound of the shingles that a member shares with a pivot (columns ending in _b)."""
+    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS))
+    return F.least("common", "common_b", ((F.col("size") + F.col("size_b") - differing) / 2).cast("long"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -136,8 +156,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """All confirmed links that are needed to connect similar nodes."""
+def _linked(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Components of the nodes that have confirmed links: columns node and component."""
     buckets = nodes.select("set_id", "doc_key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high")
     members = written(buckets.join(shared.select("bucket"), "bucket"), "buckets")
@@ -152,13 +172,13 @@ def _links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         .filter("n = 1").groupBy("set_id").agg(F.count("*").alias("own"))
     )
     sizes = (
-        sets.select("set_id", F.size("shingles").alias("size")).join(own, "set_id", "left")
-        .select("set_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+        sets.select("set_id", "parity", F.size("shingles").alias("size")).join(own, "set_id", "left")
+        .select("set_id", "parity", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
         .filter(100 * F.col("common") >= SIMILARITY_PERCENT * F.col("size"))
     )
     members = members.select("bucket", "set_id").join(sizes, "set_id").withColumn("component", F.col("set_id"))
 
-    links, done, width = None, 0, PIVOTS
+    links, labels, done, width = None, None, 0, PIVOTS
     order = Window.partitionBy("bucket").orderBy((F.col("common") / F.col("size")).desc(), "set_id")
     while True:
         members = written(members, "members")
@@ -167,32 +187,34 @@ def _links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         pivots = (
             members.withColumn("place", F.row_number().over(order))
             .filter(F.col("place") <= done + width).filter(F.col("place") > done)
-            .select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "size", "common", "component")))
+            .select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "parity", "size", "common", "component")))
         )
         pairs = (
             members.join(pivots, "bucket").filter(F.col("component") != F.col("component_b"))
-            .filter(_similar(F.least("common", "common_b"), F.col("size"), F.col("size_b")))
+            .filter(_similar(_most_shared(), F.col("size"), F.col("size_b")))
             .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
         )
         found = written(_confirmed(pairs, sets), "confirmed")
-        links = found if links is None else links.union(found)
+        confirmed = not found.isEmpty()
+        if confirmed or labels is None:
+            links = found if links is None else links.union(found)
+            labels = connected_components(links)
         done, width = done + width, 8 * width
         large = members.groupBy("bucket").count().filter(F.col("count") > done).select("bucket")
         if large.isEmpty():
-            return links
-        if found.isEmpty():  # components are as they were
-            members = members.join(large, "bucket")
+            return labels
+        members = members.join(large, "bucket")
+        if not confirmed:  # components are as they were
             continue
-        labels = connected_components(links).withColumnRenamed("node", "set_id")
         named = written(
-            members.drop("component").join(large, "bucket").join(labels, "set_id", "left")
+            members.drop("component").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")),
             "named",
         )
         split = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = named.join(split.filter("low <> high").select("bucket"), "bucket")
         if members.isEmpty():
-            return links
+            return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -205,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = written(signatures(docs), "signatures")
     nodes = signed.filter("set_id IS NOT NULL").select("set_id", "doc_key", "bands").dropDuplicates(["set_id"])
-    groups = connected_components(_links(nodes, docs)).withColumnRenamed("node", "set_id")
+    groups = _linked(nodes, docs).withColumnRenamed("node", "set_id")
     rooted = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("component", "set_id"))
     names = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))

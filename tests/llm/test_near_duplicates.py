@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from screenloop.llm.components import connected_components
-from screenloop.llm.near_duplicates import near_duplicates
+from screenloop.llm.near_duplicates import near_duplicates, parity_bitmap
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -56,6 +58,30 @@ def test_groups_equal_all_pairs(spark):
         assert (rows[i]["n_shingles"], rows[i]["component_id"], rows[i]["kept"]) == (size, group, group == i), texts[i]
 
 
+def test_look_alikes_whose_edits_recur(spark):
+    """Every edit also stands in other texts, so no shingle is a text's own; many miss the threshold."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for at in rng.sample(range(5, 150, 12), rng.randint(0, 5)):
+            words[at] = rng.choice(["red", "blue"])
+        texts.append(" ".join(words))
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    expected = {i: group for i, (_, group) in enumerate(expected_groups(texts))}
+    assert groups == expected and len(set(expected.values())) > 5
+
+
+def test_parity_bitmap_never_overstates_the_difference():
+    rng = np.random.default_rng(3)
+    for shared, own_a, own_b in ((0, 1, 0), (50, 3, 4), (10, 400, 300)):
+        values = rng.integers(0, 1 << 63, shared + own_a + own_b, np.uint64)
+        a, b = values[: shared + own_a], np.concatenate([values[:shared], values[shared + own_a :]])
+        differing = sum(int(x).bit_count() for x in (parity_bitmap(a) ^ parity_bitmap(b)).view(np.uint64))
+        assert 0 < differing <= own_a + own_b
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["a b c", "a b c", "x"])
     rows = near_duplicates(docs.union(docs)).groupBy("doc_id", "component_id").count().collect()
