@@ -173,7 +173,7 @@ def _edge_surroundings(texts: DataFrame, length: int) -> DataFrame:
                 columns = [pa.array(c, pa.int64()) for c in (names, docs, places)] + [pa.array(parts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["name", "doc_key", "at", "part"])
 
-    return texts.select("doc_key", "text", "edges").mapInArrow(cut, schema)
+    return texts.mapInArrow(cut, schema)
 
 
 def _repeated_runs(parts: DataFrame, length: int) -> DataFrame:
@@ -251,7 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def texts(of: DataFrame) -> DataFrame:
         lists = of.groupBy("doc_key").agg(F.array_sort(F.collect_set("at")).alias("edges"))
-        return keyed.select("doc_key", "text").join(lists, "doc_key")
+        # With the same columns as in the last join, Spark shuffles the texts once for both.
+        return keyed.join(lists, "doc_key")
 
     runs = _repeated_runs(_edge_surroundings(texts(edges.filter(F.col("count") <= MAX_GROUP)), length), length)
     crowded = edges.filter(F.col("count") > MAX_GROUP)
