@@ -3,8 +3,8 @@
 Each stream is checkpointed, so a stopped query resumes where it left off. Writes inside
 ``foreachBatch`` are appends whose replays are harmless by construction:
 
-- Scoring gives each accepted request a prediction id derived from its request id, so a
-  replayed batch appends exact copies, which the canonical log already collapses.
+- Scoring writes each micro-batch to a folder of its own. A replayed batch looks there for what
+  it wrote before it was interrupted and appends only the rest.
 - Results go to an append-only result store; the updated log is a view that applies the
   latest result per prediction (``max_by``), which ignores repeats and does not depend on
   arrival order -- so no watermark ever drops a late result.
@@ -52,6 +52,18 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
 # ----------------------------------------------------------------------------- scoring
 
 
+def _append_rest(rows: DataFrame, folder: str, key: str) -> None:
+    """Append the rows whose key isn't in ``folder`` yet. It holds one micro-batch, so the check
+    costs no more than the batch."""
+    try:
+        there = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(key)
+        rows = rows.join(there, key, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").parquet(folder)
+
+
 def start_scoring(
     requests: DataFrame,
     model: PipelineModel,
@@ -62,16 +74,20 @@ def start_scoring(
     """Validate, score and log a stream of prediction requests, each request once.
 
     Request ids seen are kept in the stream's state, so a copy that arrives in a later batch is
-    dropped as well. Each micro-batch appends its responses, its accepted predictions to the log folder and
-    its rejected requests (with their errors) to a quarantine folder."""
+    dropped as well. Each micro-batch writes its responses, its accepted predictions (log folder) and
+    its rejected requests with their errors (quarantine folder), all partitioned by ``batch``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         responses = serve_prediction_requests(batch, model, model_version, ws=None, with_flags=True)
         responses = responses.persist()
+
+        def write(rows: DataFrame, name: str, key: str = "request_id") -> None:
+            _append_rest(rows, f"{folders.output(name)}/batch={batch_id}", key)
+
         try:
-            responses.drop(*FLAGS).write.mode("append").parquet(folders.output("responses"))
+            write(responses.drop(*FLAGS), "responses")
             accepted = responses.filter(F.col("status") == "accepted")
-            accepted.select(
+            predictions = accepted.select(
                 "prediction_id",
                 "patient_id",
                 F.col("timestamp").alias("prediction_timestamp"),
@@ -82,10 +98,10 @@ def start_scoring(
                 F.lit(None).cast("int").alias("actual_result"),
                 F.lit(None).cast("timestamp").alias("feedback_timestamp"),
                 F.lit(None).cast("boolean").alias("model_correct"),
-            ).write.mode("append").parquet(folders.output("predictions"))
-            batch.join(
-                responses.filter(F.col("status") == "rejected").select("request_id", "errors"), "request_id"
-            ).write.mode("append").parquet(folders.output("quarantine"))
+            )
+            write(predictions, "predictions", "prediction_id")
+            rejected = responses.filter(F.col("status") == "rejected").select("request_id", "errors")
+            write(batch.join(rejected, "request_id"), "quarantine")
         finally:
             responses.unpersist()
 
@@ -95,8 +111,8 @@ def start_scoring(
 
 
 def scored_responses(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """All responses written so far, one per request id (replayed copies collapse)."""
-    return spark.read.parquet(folders.output("responses")).dropDuplicates(["request_id"])
+    """All responses written so far, one per request id."""
+    return spark.read.parquet(folders.output("responses")).drop("batch")
 
 
 # ----------------------------------------------------------------------------- results

@@ -55,6 +55,23 @@ def test_scoring_stream_equals_batch(spark, small, tmp_path, quick_model):
     assert canonicalize_log(logged).count() == accepted
 
 
+def test_replayed_batch_adds_nothing(spark, small, tmp_path, quick_model):
+    requests = read_table(spark, small, "prediction_requests").limit(60)
+    landing, folders = str(tmp_path / "in"), streams.StreamFolders(str(tmp_path / "out"))
+    requests.coalesce(1).write.parquet(landing)
+
+    def run():
+        streams.start_scoring(_stream(spark, landing, requests.schema), quick_model, "v1", folders).awaitTermination()
+        return {n: spark.read.parquet(folders.output(n)).count() for n in ("responses", "predictions", "quarantine")}
+
+    first = run()
+    assert first["responses"] == requests.select("request_id").distinct().count()
+    # Without its commit mark, the batch counts as interrupted and runs again.
+    for mark in (tmp_path / "out" / "checkpoint" / "commits").iterdir():
+        mark.unlink()
+    assert run() == first
+
+
 def test_result_stream_equals_batch(spark, small, tmp_path):
     predictions = read_table(spark, small, "predictions")
     messages = read_table(spark, small, "lab_results")
