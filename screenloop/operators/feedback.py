@@ -19,16 +19,19 @@ from screenloop.schema import CANONICAL_COLUMNS
 STORED, MESSAGE, FORM = 0, 1, 2
 
 
-def accepted_messages(lab_results: DataFrame) -> DataFrame:
-    """Accepted lab result messages, one row per message id (repeated rows are copies)."""
-    v = validate_feedback(lab_results.dropDuplicates(["message_id"]))
-    return v.filter(F.col("error").isNull()).drop("error")
+def accepted_messages(lab_results: DataFrame, copies: bool = False) -> DataFrame:
+    """Accepted lab result messages, one row per message id (repeated rows are copies).
+
+    Copies are dropped after parsing, so bodies are never shuffled. With ``copies`` they stay,
+    for callers whose result doesn't depend on them."""
+    v = validate_feedback(lab_results).filter(F.col("error").isNull()).drop("error")
+    return v if copies else v.dropDuplicates(["message_id"])
 
 
 def accepted_results(lab_results: DataFrame, result_forms: DataFrame | None = None) -> DataFrame:
     """Accepted results from both channels as (prediction_id, actual_result, result_time,
-    source, source_id)."""
-    m = accepted_messages(lab_results).select(
+    source, source_id). Repeated messages stay: choosing the latest result ignores copies."""
+    m = accepted_messages(lab_results, copies=True).select(
         "prediction_id",
         "actual_result",
         F.col("received_at").alias("result_time"),
@@ -121,10 +124,19 @@ def unknown_feedback(log: DataFrame, lab_results: DataFrame) -> DataFrame:
 
 def feedback_api_responses(log: DataFrame, lab_results: DataFrame) -> DataFrame:
     """The feedback API's answer to every message: the validation error, 'Prediction ID not
-    found', or success with correctness and reward."""
-    v = validate_feedback(lab_results.dropDuplicates(["message_id"]))
-    known = log.select("prediction_id", F.col("predicted_case").alias("_logged"), F.lit(True).alias("_known"))
-    j = v.join(known, on="prediction_id", how="left")
+    found', or success with correctness and reward.
+
+    Rejected messages have nothing to look up. They get a key of their own, which spreads them
+    over the join's tasks; many of them lack a prediction id and would all meet in one."""
+    v = validate_feedback(lab_results).dropDuplicates(["message_id"])
+    asks = F.col("error").isNull() & F.col("prediction_id").isNotNull()
+    v = v.withColumn("_asks", asks).withColumn(
+        "_key", F.when(asks, F.col("prediction_id")).otherwise(F.concat(F.lit("message "), F.col("message_id")))
+    )
+    known = log.select(
+        F.col("prediction_id").alias("_id"), F.col("predicted_case").alias("_logged"), F.lit(True).alias("_known")
+    )
+    j = v.join(known, (F.col("_key") == F.col("_id")) & F.col("_asks"), "left")
     ok = F.col("error").isNull() & F.coalesce(F.col("_known"), F.lit(False))
     correct = F.col("_logged") == F.col("actual_result")
     message = (

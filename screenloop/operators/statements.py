@@ -7,7 +7,7 @@ in DuckDB and compares with the Spark operators. Times are read in UTC.
 
 from __future__ import annotations
 
-from screenloop.schema import DISPLAY_LABELS, FLAGS, SQL_LABELS
+from screenloop.schema import DISPLAY_LABELS, ENCOUNTER_COLUMNS, FLAGS, SQL_LABELS
 
 _FLAG_LIST = ", ".join(FLAGS)
 
@@ -590,15 +590,55 @@ FROM (SELECT {_day('prediction_timestamp')} AS date, model_version, CAST(count(*
 
 
 PATIENT_HISTORY_PAGES = _with_log(
-    """SELECT patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY hour DESC) AS BIGINT) AS page,
-  hour, count, CAST(sum(count) OVER (PARTITION BY patient_id) AS BIGINT) AS total_count, predictions
-FROM (SELECT patient_id, date_trunc('hour', prediction_timestamp) AS hour, CAST(count(*) AS BIGINT) AS count,
-        list(struct_pack(prediction_id := prediction_id,
-                         timestamp := strftime(prediction_timestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'),
-                         prediction := predicted_case, probability := prediction_probability,
-                         actual_result := actual_result, model_correct := model_correct)
-             ORDER BY prediction_timestamp DESC, prediction_id DESC) AS predictions
-      FROM log WHERE patient_id IS NOT NULL GROUP BY 1, 2)"""
+    """SELECT patient_id, page, CAST(count(*) AS BIGINT) AS count, CAST(any_value(total) AS BIGINT) AS total_count,
+  list(struct_pack(prediction_id := prediction_id,
+                   timestamp := strftime(prediction_timestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'),
+                   prediction := predicted_case, probability := prediction_probability,
+                   actual_result := actual_result, model_correct := model_correct) ORDER BY place) AS predictions
+FROM (SELECT *, (place - 1) // 1000 + 1 AS page
+      FROM (SELECT *, count(*) OVER (PARTITION BY patient_id) AS total, row_number() OVER (
+              PARTITION BY patient_id ORDER BY prediction_timestamp DESC, prediction_id DESC) AS place
+            FROM log WHERE patient_id IS NOT NULL))
+GROUP BY patient_id, page"""
+)
+
+_ENCOUNTER_COLUMNS = ", ".join(ENCOUNTER_COLUMNS)
+
+# Each row of the export with the number of equal rows before it and of rows sharing its lab number.
+AUDIT_TRAINING_DATA = f"""
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY {_ENCOUNTER_COLUMNS}) > 1 AS repeated,
+    count(*) OVER (PARTITION BY lab_no) > count(*) OVER (PARTITION BY {_ENCOUNTER_COLUMNS}) AS reused,
+    coalesce(regexp_matches(Thick_Film, '^\\s*pos', 'i'), false) AS positive,
+    coalesce(regexp_matches(Thick_Film, '^\\s*neg', 'i'), false) AS negative
+  FROM encounters
+), n AS (
+  SELECT count(*) AS n, count_if(repeated) AS repeated_row, count_if(reused) AS reused_lab_no,
+    count_if({" OR ".join(f"{f} IS NULL" for f in FLAGS)}) AS missing_flag,
+    count_if(Cases IS NULL) AS missing_label,
+    count_if(Cases IS NULL AND positive) AS missing_label_positive_film,
+    count_if((Cases = 1 AND negative) OR (Cases = 0 AND positive)) AS label_contradicts_film
+  FROM e
+)
+SELECT issue, CAST(affected AS BIGINT) AS affected, affected / n AS share
+FROM (UNPIVOT n ON repeated_row, reused_lab_no, missing_flag, missing_label, missing_label_positive_film,
+  label_contradicts_film INTO NAME issue VALUE affected)
+"""
+
+WEEKLY_DRIFT = _with_log(
+    "SELECT week_start, measure, rows, share, training_share, share - training_share AS shift FROM (\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT CAST(date_trunc('week', {_day("prediction_timestamp")}) AS DATE) AS week_start, '{measure}' AS measure,
+  CAST(count({here}) AS BIGINT) AS rows, count_if({here} = 1) / count({here}) AS share,
+  (SELECT count_if({there} = 1) / count(*) FROM encounters) AS training_share
+FROM log GROUP BY 1 HAVING count({here}) > 0"""
+        for measure, here, there in (
+            *((f, f, f) for f in FLAGS),
+            ("predicted_positive", "predicted_case", "Cases"),
+            ("lab_positive", "actual_result", "Cases"),
+        )
+    )
+    + ")"
 )
 
 
@@ -664,4 +704,6 @@ STATEMENTS: dict[str, str] = {
     "pattern_calibration": PATTERN_CALIBRATION,
     "version_rollout": VERSION_ROLLOUT,
     "patient_history_pages": PATIENT_HISTORY_PAGES,
+    "audit_training_data": AUDIT_TRAINING_DATA,
+    "weekly_drift": WEEKLY_DRIFT,
 }

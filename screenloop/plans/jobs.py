@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenloop.operators import feedback as fb
-from screenloop.operators import filters, intake, metrics, model, prepare, present, ranking, reports
+from screenloop.operators import audits, filters, intake, metrics, model, prepare, present, ranking, reports
 from screenloop.operators.canonical import canonicalize_log, recent_slice
 from screenloop.plans import pipeline
 from screenloop.functions.exprs import timestamp_lit
@@ -211,7 +211,7 @@ def filter_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_prediction(spark: SparkSession, base: str) -> DataFrame:
-    ids = fb.accepted_messages(read_table(spark, base, "lab_results"))
+    ids = fb.accepted_messages(read_table(spark, base, "lab_results"), copies=True)
     return filters.lookup_prediction(_log(spark, base), ids)
 
 
@@ -219,21 +219,14 @@ def lookup_prediction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Check every request, keep the checked requests as a table, and quarantine the
-    rejected ones with their errors; returns each request's verdict."""
+    """Check every request and write the checked requests once, with accepted and rejected ones
+    (and their errors) in partitions of their own; returns each request's verdict.
+
+    ``intake.split_checked`` reads either part of that table."""
     ws = Workspace.create(spark, "intake")
     checked = intake.request_checks(read_table(spark, base, "prediction_requests"))
-    checked.write.format("parquet").saveAsTable(ws.table("checked_requests"))
-    accepted, rejected = intake.split_checked(spark.table(ws.table("checked_requests")))
-    accepted.write.format("parquet").saveAsTable(ws.table("accepted_requests"))
-    rejected.write.format("parquet").saveAsTable(ws.table("rejected_requests"))
-    ok = spark.table(ws.table("accepted_requests")).select(
-        "request_id", "received_at", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("errors")
-    )
-    bad = spark.table(ws.table("rejected_requests")).select(
-        "request_id", "received_at", F.lit(False).alias("valid"), "errors"
-    )
-    return ok.unionByName(bad)
+    checked.write.format("parquet").partitionBy("valid").saveAsTable(ws.table("checked_requests"))
+    return spark.table(ws.table("checked_requests")).select("request_id", "received_at", "valid", "errors")
 
 
 def parse_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -376,9 +369,11 @@ def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     fitted.save(ws.path("models", "classifier"))
     test = split.filter(F.col("split") == "test").select("lab_no", LABEL, *FLAGS)
     scored = model.score(fitted, test, keep=["lab_no", LABEL])
-    return scored.select(
+    scored.select(
         "lab_no", LABEL, F.col("prediction").alias("predicted"), "probability_positive"
-    )
+    ).write.format("parquet").saveAsTable(ws.table("scored_test_rows"))
+    split.unpersist()
+    return spark.table(ws.table("scored_test_rows"))
 
 
 def batch_score(spark: SparkSession, base: str) -> DataFrame:
@@ -497,3 +492,41 @@ def version_rollout(spark: SparkSession, base: str) -> DataFrame:
 
 def patient_history_pages(spark: SparkSession, base: str) -> DataFrame:
     return ranking.patient_history_pages(_log(spark, base))
+
+
+# ----------------------------------------------------------------------------- audits and comparisons
+
+
+def table_preview(spark: SparkSession, base: str, table: str = "encounters", n: int = 10) -> DataFrame:
+    """A few rows of a table as loaded."""
+    return read_table(spark, base, table).limit(n)
+
+
+def audit_training_data(spark: SparkSession, base: str) -> DataFrame:
+    return audits.audit_encounters(read_table(spark, base, "encounters"))
+
+
+def prediction_audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    return audits.prediction_audit_trail(
+        _log(spark, base), read_table(spark, base, "lab_results"), read_table(spark, base, "result_forms")
+    )
+
+
+def weekly_drift(spark: SparkSession, base: str) -> DataFrame:
+    return audits.weekly_drift(_log(spark, base), _training(spark, base))
+
+
+def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
+    return pipeline.compare_classifiers(_training(spark, base), Workspace.create(spark, "compare"))
+
+
+def champion_challenger_test(spark: SparkSession, base: str) -> DataFrame:
+    # The challenger learns from the 30 days before the held-out 30 days.
+    end = timestamp_lit(DEFAULT_AS_OF)
+    window = _feedback_window_log(spark, base, end - F.make_dt_interval(F.lit(60)), end)
+    return pipeline.champion_challenger_test(_training(spark, base), window, DEFAULT_AS_OF, 30)
+
+
+def refresh_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    ws = Workspace.create(spark, "dashboard")
+    return pipeline.refresh_dashboard(_log(spark, base), read_table(spark, base, "model_performance"), ws)

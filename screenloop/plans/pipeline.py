@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from screenloop.functions.exprs import timestamp_lit, unit_draw, version_from_ts
+from screenloop.functions.exprs import count_if, ratio, timestamp_lit, unit_draw, version_from_ts
 from screenloop.operators import model as mdl
+from screenloop.operators import ranking, reports
 from screenloop.operators.canonical import newest
 from screenloop.operators.filters import feedback_since, filter_log, filter_status
 from screenloop.operators.intake import request_checks
@@ -307,6 +310,94 @@ def holdout_comparison(
     return m.sparkSession.createDataFrame(m.collect(), m.schema), challenger
 
 
+def champion_challenger_test(
+    training: DataFrame, log: DataFrame, as_of: str, days: int = RETRAIN_WINDOW_DAYS, params: dict | None = None
+) -> DataFrame:
+    """Compare the logged answers with a retrained challenger's on results new to both.
+
+    The results of the last ``days`` days are held out. The challenger is fitted on the retraining
+    set as it was before them; the serving side is judged by the class it logged. One row: how
+    often each is right, how many rows only one of them gets right, and whether the challenger's
+    gain is worth a promotion (NULL without held-out rows)."""
+    cutoff = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat(sep=" ")
+    held_out = feedback_since(log, as_of, days).filter(
+        F.col("predicted_case").isNotNull() & (F.col("feedback_timestamp") > timestamp_lit(cutoff))
+    )
+    challenger = mdl.fit_classifier(retraining_set(training, log, cutoff, days), params=params)
+    scored = mdl.score(challenger, held_out, keep=["predicted_case", "actual_result"])
+    serving = F.col("predicted_case") == F.col("actual_result")
+    new = F.col("prediction") == F.col("actual_result")
+    counts = scored.agg(
+        count_if(F.lit(True)).alias("held_out"),
+        count_if(serving).alias("_serving"),
+        count_if(new).alias("_challenger"),
+        count_if(serving & ~new).alias("serving_only"),
+        count_if(new & ~serving).alias("challenger_only"),
+    )
+    accuracies = counts.withColumns(
+        {f"{side}_accuracy": ratio(F.col(f"_{side}"), F.col("held_out")) for side in ("serving", "challenger")}
+    )
+    gain = F.col("challenger_accuracy") - F.col("serving_accuracy")
+    return accuracies.select(
+        "held_out",
+        "serving_accuracy",
+        "challenger_accuracy",
+        "serving_only",
+        "challenger_only",
+        (gain >= MIN_ACCURACY_GAIN).alias("promote"),
+    )
+
+
+def default_candidates() -> dict[str, ProbabilisticClassifier]:
+    """The base classifiers that are compared unless others are given."""
+    boosting = GBTClassifier(
+        maxIter=GBT_PARAMS["maxIter"], maxDepth=GBT_PARAMS["maxDepth"], stepSize=GBT_PARAMS["stepSize"], seed=GBT_PARAMS["seed"]
+    )
+    return {
+        "gradient_boosting": boosting,
+        "random_forest": RandomForestClassifier(numTrees=100, maxDepth=8, seed=GBT_PARAMS["seed"]),
+    }
+
+
+def compare_classifiers(
+    training: DataFrame, ws: Workspace, candidates: dict[str, ProbabilisticClassifier] | None = None
+) -> DataFrame:
+    """Fit every candidate on the same training split and rank them on the same test split.
+
+    ``candidates`` maps a name to any MLlib classifier with probabilities and instance weights.
+    The first-ranked model is saved under ``models/best`` in the workspace. One row per candidate
+    with the sizes of both splits and the metrics of class 1."""
+    spark = training.sparkSession
+    split = stratified_split(training, LABEL, TEST_SIZE, SPLIT_SEED).select(*FLAGS, LABEL, "split").persist()
+    try:
+        train, test = (split.filter(F.col("split") == part) for part in ("train", "test"))
+        models = {
+            name: mdl.fit_classifier(train, classifier=classifier)
+            for name, classifier in (candidates or default_candidates()).items()
+        }
+        scored = [mdl.score(m, test, keep=[LABEL]).withColumn("model_type", F.lit(name)) for name, m in models.items()]
+        judged = binary_metrics(reduce(DataFrame.unionByName, scored), ["model_type"], "prediction", LABEL)
+        best_first = Window.orderBy(F.desc("accuracy"), F.desc("f1"), "model_type")  # one row per candidate
+        ranked = judged.select(
+            "model_type",
+            F.lit(train.count()).cast("long").alias("training_rows"),
+            F.lit(test.count()).cast("long").alias("test_rows"),
+            "accuracy",
+            "precision",
+            "recall",
+            "f1",
+            F.row_number().over(best_first).alias("rank"),
+        )
+        ranked.write.format("parquet").saveAsTable(ws.table("classifier_comparison"))
+    finally:
+        split.unpersist()
+    result = spark.table(ws.table("classifier_comparison"))
+    best = result.filter(F.col("rank") == 1).first()
+    if best is not None:
+        models[best["model_type"]].save(ws.path("models", "best"))
+    return result
+
+
 def learning_cycle(
     training: DataFrame,
     log: DataFrame,
@@ -468,9 +559,13 @@ def serve_prediction_requests(
         )],
         *[F.col(f) if with_flags else F.lit(None).cast("int").alias(f) for f in FLAGS],
     )
+    out = accepted.unionByName(rejected)
     if ws is not None:
+        # Requests are scored once, for this table; the log is filled from it.
+        out.write.format("parquet").saveAsTable(ws.table("responses"))
+        answered = spark.table(ws.table("responses"))
         init_tables(spark, ws.database)
-        accepted.select(
+        answered.filter(F.col("status") == "accepted").select(
             "prediction_id", "patient_id", F.col("timestamp").alias("prediction_timestamp"), *FLAGS,
             F.col("prediction").alias("predicted_case"),
             F.col("probability_positive").alias("prediction_probability"),
@@ -482,11 +577,8 @@ def serve_prediction_requests(
         parsed.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors").dropDuplicates(
             ["request_id"]
         ).write.mode("append").parquet(ws.path("quarantine", "prediction_requests"))
-        out = accepted.unionByName(rejected)
-        (out if with_flags else out.drop(*FLAGS)).write.format("parquet").saveAsTable(ws.table("responses"))
         parsed.unpersist()
-        return spark.table(ws.table("responses"))
-    out = accepted.unionByName(rejected)
+        out = answered
     return out if with_flags else out.drop(*FLAGS)
 
 
@@ -540,6 +632,34 @@ def read_export(spark: SparkSession, path: str, include_symptoms: bool = True) -
     ).schema(schema).csv(path)
 
 
+def refresh_dashboard(log: DataFrame, history: DataFrame, ws: Workspace) -> DataFrame:
+    """Compute the dashboard's ten panels and publish each as a table of its name.
+
+    The canonical log is written once and every panel reads that copy, so the panels agree with
+    each other and the log is deduplicated once. Returns the number of rows of each panel."""
+    spark = log.sparkSession
+    table_overwrite(log, ws.table("dashboard_log"))
+    state = spark.table(ws.table("dashboard_log"))
+    panels = {
+        "performance_history": ranking.performance_history(history),
+        "latest_metrics": ranking.latest_metrics(history),
+        "prediction_summary": reports.prediction_summary(state),
+        "daily_accuracy": reports.daily_accuracy(state),
+        "recent_report": ranking.recent_report(state),
+        "feedback_progress": reports.feedback_progress(state),
+        "symptom_frequency": reports.symptom_frequency(state),
+        "hourly_volume": reports.hourly_volume(state),
+        "version_accuracy": reports.version_accuracy(state),
+        "confusion_counts": reports.confusion_counts(state),
+    }
+    for name, panel in panels.items():
+        table_overwrite(panel, ws.table(name))
+    counts = [
+        spark.table(ws.table(name)).agg(F.lit(name).alias("panel"), F.count(F.lit(1)).alias("row_count")) for name in panels
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def performance_rows(log: DataFrame, as_of: str, model_version: str | None = None) -> DataFrame:
     """Performance history rows per model version from its confirmed predictions."""
     rows = log if model_version is None else log.filter(F.col("model_version") == model_version)
