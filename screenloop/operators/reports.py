@@ -325,7 +325,8 @@ def feedback_latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFra
 
 def pattern_calibration(log: DataFrame) -> DataFrame:
     """Per symptom pattern (the ten flags): predictions, mean P(positive), confirmed rows and
-    the observed share of lab-positive results among them.
+    the observed share of lab-positive results among them. ``calibration_gap`` compares both on
+    the confirmed rows only.
 
     The classifier scores patterns, so this shows where its probabilities drift from the lab
     results. At most 2^10 groups, so the partial aggregate leaves almost nothing to shuffle."""
@@ -335,6 +336,7 @@ def pattern_calibration(log: DataFrame) -> DataFrame:
         F.avg(p).alias("mean_probability"),
         count_if(_confirmed()).alias("confirmed"),
         count_if(_actual() == 1).alias("_positive"),
+        F.avg(F.when(_confirmed(), p)).alias("_confirmed_mean"),
     )
     return g.select(
         *FLAGS,
@@ -342,7 +344,7 @@ def pattern_calibration(log: DataFrame) -> DataFrame:
         "mean_probability",
         "confirmed",
         ratio(F.col("_positive"), F.col("confirmed")).alias("observed_positive_rate"),
-        (F.col("mean_probability") - ratio(F.col("_positive"), F.col("confirmed"))).alias("calibration_gap"),
+        (F.col("_confirmed_mean") - ratio(F.col("_positive"), F.col("confirmed"))).alias("calibration_gap"),
     )
 
 

@@ -576,9 +576,10 @@ FROM encounters
 PATTERN_CALIBRATION = _with_log(
     f"""SELECT {_FLAG_LIST}, predictions, mean_probability, confirmed,
   positive / nullif(confirmed, 0) AS observed_positive_rate,
-  mean_probability - positive / nullif(confirmed, 0) AS calibration_gap
+  confirmed_mean - positive / nullif(confirmed, 0) AS calibration_gap
 FROM (SELECT {_FLAG_LIST}, CAST(count(*) AS BIGINT) AS predictions, avg(prediction_probability) AS mean_probability,
-        CAST(count_if(actual_result IS NOT NULL) AS BIGINT) AS confirmed, count_if(actual_result = 1) AS positive
+        CAST(count_if(actual_result IS NOT NULL) AS BIGINT) AS confirmed, count_if(actual_result = 1) AS positive,
+        avg(prediction_probability) FILTER (actual_result IS NOT NULL) AS confirmed_mean
       FROM log GROUP BY ALL)"""
 )
 
