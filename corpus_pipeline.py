@@ -14,6 +14,8 @@ from screenloop.llm.queries import vocabulary_path
 from screenloop.llm.staging import written
 
 MIN_QUALITY = 0.5
+#: Documents are near duplicates if this share of their shingles agrees.
+NEAR_PERCENT = 80
 
 
 def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).filter(~F.col("kept")), "doc_id", "left_anti")
+    return docs.join(near_duplicates.near_duplicates(docs, NEAR_PERCENT).filter(~F.col("kept")), "doc_id", "left_anti")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

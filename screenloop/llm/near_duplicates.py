@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from screenloop.llm.staging import row_key, text_blocks, written
 
 SHINGLE = 5
 SIMILARITY_PERCENT = 85
-#: 30 bands of 6 minima miss a pair at a similarity of 0.85 once in a million times.
-BANDS, BAND_ROWS = 30, 6
+#: How often the bands may miss a pair that is just similar enough, and how many bands a set may have.
+MISSED, MAX_BANDS = 1e-6, 35
 #: Pivots of each bucket in the first round; every further round takes eight times as many.
 PIVOTS = 4
 #: Words of 64 bits in a set's parity bitmap.
@@ -61,27 +62,42 @@ def shingle_set(text: bytes, size: int = SHINGLE) -> np.ndarray:
     return np.unique(_mixed(total))
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and of minima in each, as selective as ``MISSED`` and ``MAX_BANDS`` allow.
+
+    30 bands of 6 for a similarity of 85 %, 35 bands of 5 for 80 %.
+    """
+    for size in range(len(_WEIGHTS), 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** size))
+        if bands <= MAX_BANDS:
+            return bands, size
+    raise ValueError(f"{MAX_BANDS} bands can't find pairs with a similarity of {percent} %")
+
+
 class _MinHash:
     """Band keys of shingle sets, from minima of (a * x + b) mod 2^32 with odd a."""
 
-    def __init__(self) -> None:
-        draw = np.random.default_rng(20).integers(0, 1 << 32, (2, BANDS * BAND_ROWS), np.uint64).astype(np.uint32)
+    def __init__(self, bands: int, size: int) -> None:
+        draw = np.random.default_rng(20).integers(0, 1 << 32, (2, bands * size), np.uint64).astype(np.uint32)
         self.factor, self.shift = draw[0] | np.uint32(1), draw[1]
+        self.shape = bands, size
 
     def bands(self, shingles: np.ndarray) -> np.ndarray:
         x = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
-        least = np.full(BANDS * BAND_ROWS, 0xFFFFFFFF, np.uint32)
+        least = np.full(len(self.factor), 0xFFFFFFFF, np.uint32)
         for at in range(0, len(x), CHUNK):
             np.minimum(least, (x[at : at + CHUNK] * self.factor + self.shift).min(0), out=least)
-        rows = least.reshape(BANDS, BAND_ROWS).astype(np.uint64) * _WEIGHTS[:BAND_ROWS]
-        return _mixed(rows.sum(1, dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)).view(np.int64)
+        bands, size = self.shape
+        rows = least.reshape(bands, size).astype(np.uint64) * _WEIGHTS[:size]
+        return _mixed(rows.sum(1, dtype=np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per row: doc_id, doc_key, n_shingles, set_id (a hash of the shingle set) and its bands."""
+    shape = banding(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashing = _MinHash()
+        hashing = _MinHash(*shape)
         for batch in batches:
             sizes, sets, bands = [], [], []
             for _, texts in text_blocks(batch, "text", BLOCK_BYTES):
@@ -134,8 +150,8 @@ def _shingles(docs: DataFrame) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(read, "set_id long, shingles array<long>, parity array<long>")
 
 
-def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return 100 * shared >= SIMILARITY_PERCENT * (size_a + size_b - shared)
+def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (size_a + size_b - shared)
 
 
 def _most_shared() -> Column:
@@ -144,19 +160,19 @@ def _most_shared() -> Column:
     return F.least("common", "common_b", ((F.col("size") + F.col("size_b") - differing) / 2).cast("long"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.select("a", "b").join(left, "a").join(right, "b")
-        .filter(_similar(shared, F.size("of_a"), F.size("of_b")))
+        .filter(_similar(shared, F.size("of_a"), F.size("of_b"), percent))
         .select("a", "b")
     )
 
 
-def _linked(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Components of the nodes that have confirmed links: columns node and component."""
     buckets = nodes.select("set_id", "doc_key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low <> high")
@@ -174,7 +190,7 @@ def _linked(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = (
         sets.select("set_id", "parity", F.size("shingles").alias("size")).join(own, "set_id", "left")
         .select("set_id", "parity", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-        .filter(100 * F.col("common") >= SIMILARITY_PERCENT * F.col("size"))
+        .filter(100 * F.col("common") >= percent * F.col("size"))
     )
     members = members.select("bucket", "set_id").join(sizes, "set_id").withColumn("component", F.col("set_id"))
 
@@ -191,10 +207,10 @@ def _linked(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         )
         pairs = (
             members.join(pivots, "bucket").filter(F.col("component") != F.col("component_b"))
-            .filter(_similar(_most_shared(), F.col("size"), F.col("size_b")))
+            .filter(_similar(_most_shared(), F.col("size"), F.col("size_b"), percent))
             .select(F.least("set_id", "set_id_b").alias("a"), F.greatest("set_id", "set_id_b").alias("b")).distinct()
         )
-        found = written(_confirmed(pairs, sets), "confirmed")
+        found = written(_confirmed(pairs, sets, percent), "confirmed")
         confirmed = not found.isEmpty()
         if confirmed or labels is None:
             links = found if links is None else links.union(found)
@@ -217,17 +233,17 @@ def _linked(nodes: DataFrame, docs: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns one row per input row: doc_id, n_shingles, component_id (smallest doc_id that can be
     reached over links, its own included) and kept (true for the document that bears this id).
     NULL and blank texts have no shingles and stay alone; rows with equal texts are linked; other
     columns are ignored. Rows without doc_id take part, but never name a group that has an id.
     """
-    signed = written(signatures(docs), "signatures")
+    signed = written(signatures(docs, percent), "signatures")
     nodes = signed.filter("set_id IS NOT NULL").select("set_id", "doc_key", "bands").dropDuplicates(["set_id"])
-    groups = _linked(nodes, docs).withColumnRenamed("node", "set_id")
+    groups = _linked(nodes, docs, percent).withColumnRenamed("node", "set_id")
     rooted = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("component", "set_id"))
     names = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))

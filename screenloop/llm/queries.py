@@ -85,7 +85,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one to keep of each."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

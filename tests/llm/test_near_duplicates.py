@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from screenloop.llm.components import connected_components
-from screenloop.llm.near_duplicates import near_duplicates, parity_bitmap
+from screenloop.llm.near_duplicates import banding, near_duplicates, parity_bitmap
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -73,6 +73,27 @@ def test_look_alikes_whose_edits_recur(spark):
     assert groups == expected and len(set(expected.values())) > 5
 
 
+def test_similarity_can_be_chosen(spark):
+    """Pairs with a similarity between 0.80 and 0.85."""
+    texts = []
+    for pair in range(40):
+        words = [f"w{pair}x{i}" for i in range(104)]
+        texts += [" ".join(words + ["a", "b", "c", "d"]), " ".join(words[: 104 - pair % 3] + [f"v{i}" for i in range(15)])]
+    sets = [shingles(t) for t in texts]
+    assert all(80 <= 100 * len(a & b) / len(a | b) < 85 for a, b in zip(sets[::2], sets[1::2]))
+    docs = documents(spark, texts)
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, percent=80).collect()}
+    assert groups == {i: i - i % 2 for i in range(80)}
+    assert near_duplicates(docs, percent=85).filter("kept").count() == 80
+
+
+def test_bands_hardly_miss_a_pair():
+    assert banding(85) == (30, 6)
+    for percent in range(40, 101):
+        bands, size = banding(percent)
+        assert (1 - (percent / 100) ** size) ** bands <= 1e-6
+
+
 def test_parity_bitmap_never_overstates_the_difference():
     rng = np.random.default_rng(3)
     for shared, own_a, own_b in ((0, 1, 0), (50, 3, 4), (10, 400, 300)):
