@@ -16,7 +16,6 @@ MIN_SITES = 10
 #: 2^8 registers estimate within 6.5 %; estimates within 25 % of the threshold are counted exactly.
 SKETCH_BITS = 8
 NEAR = 0.25
-MAX_SHARE = 0.3
 
 
 def _line_hash(line: Column) -> Column:
@@ -46,14 +45,14 @@ def spread_lines(sighted: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return clear.union(exact.filter(F.col("count") >= min_sites).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Cut the lines out that stand on at least ``min_sites`` different sources.
 
     Returns one row per input row: doc_id, text, n_lines and n_removed. Lines are compared without
-    outer blanks; blank lines are never removed. A text that would lose more than ``max_share`` of
-    its characters is a copy of another document rather than a page with boilerplate: it stays as it
-    is, for near-duplicate removal to judge. NULL texts stay NULL; rows without source count as one
-    site; other columns are ignored.
+    outer blanks; blank lines are never removed. A text without any line of its own is a copy of
+    another document rather than a page with boilerplate: it stays as it is, for near-duplicate
+    removal to judge. All others lose these lines, however much of the text they are. NULL texts
+    stay NULL; rows without source count as one site; other columns are ignored.
     """
     sighted = written(_sighted(docs), "lines")
     boilerplate = written(spread_lines(sighted, min_sites), "boilerplate")
@@ -65,7 +64,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share: f
         .withColumn("left", F.when(F.col("found").isNotNull(), left))
         .withColumn("shorter", F.array_join("left", "\n"))
     )
-    applies = F.coalesce(F.length("shorter") >= (1 - max_share) * F.length("text"), F.lit(False))
+    applies = F.coalesce(F.exists("left", lambda line: F.trim(line) != ""), F.lit(False))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return cut.select(
         "doc_id",

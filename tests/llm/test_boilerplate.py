@@ -33,6 +33,14 @@ def test_copies_of_whole_documents_stay(spark):
     assert {r["text"] for r in rows} == {text} and {r["n_removed"] for r in rows} == {0}
 
 
+def test_short_pages_lose_their_template(spark):
+    head, foot = "Home | News | About us | Contact", "All rights reserved by the publisher"
+    texts = [f"{head}\nitem {i}\n\n{foot}" for i in range(30)] + [f"{head}\n \n{foot}"]
+    rows = {r["doc_id"]: r for r in remove_boilerplate(documents(spark, texts, [f"s{i}" for i in range(31)])).collect()}
+    assert [(rows[i]["text"], rows[i]["n_removed"]) for i in range(30)] == [(f"item {i}\n", 2) for i in range(30)]
+    assert (rows[30]["text"], rows[30]["n_removed"]) == (texts[30], 0)
+
+
 def test_plan_has_no_python(spark):
     plan = remove_boilerplate(documents(spark, ["a"]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "InArrow" not in plan
