@@ -7,6 +7,8 @@ replaced by exact counts. Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ def spread_lines(sighted: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return clear.union(exact.filter(F.col("count") >= min_sites).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, carried: Sequence[str] = ()) -> DataFrame:
     """Cut the lines out that stand on at least ``min_sites`` different sources.
 
-    Returns one row per input row: doc_id, text, n_lines and n_removed. Lines are compared without
+    Returns one row per input row: doc_id, text, n_lines, n_removed and the ``carried`` columns. Lines are compared without
     outer blanks; blank lines are never removed. A text without any line of its own is a copy of
     another document rather than a page with boilerplate: it stays as it is, for near-duplicate
     removal to judge. All others lose these lines, however much of the text they are. NULL texts
@@ -60,7 +62,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("found", _line_hash(line)))
     cut = (
-        docs.select("doc_id", "text", row_key().alias("doc_key")).join(found, "doc_key", "left")
+        docs.select("doc_id", "text", *carried, row_key().alias("doc_key")).join(found, "doc_key", "left")
         .withColumn("left", F.when(F.col("found").isNotNull(), left))
         .withColumn("shorter", F.array_join("left", "\n"))
     )
@@ -71,4 +73,5 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         F.when(applies, F.col("shorter")).otherwise(F.col("text")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
         F.when(applies, n_lines - F.size("left")).otherwise(0).cast("long").alias("n_removed"),
+        *carried,
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,13 +138,17 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def find_benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Mark the words of every document that lie inside an occurrence of a benchmark window.
 
     Returns one row per input row: doc_id, text, n_words, ``hits`` (runs of hit words, as numbers
-    of the first and last word) and ``item_ids`` (benchmark items with a window in the document,
-    sorted). NULL and empty texts have no words and no hits; an empty benchmark hits nothing; other
+    of the first and last word), ``item_ids`` (benchmark items with a window in the document,
+    sorted) and the ``carried`` columns. NULL and empty texts have no words and no hits; an empty benchmark hits nothing; other
     columns are ignored. A benchmark of more than ``max_broadcast_bytes`` is scanned for in blocks.
     """
     spark = docs.sparkSession
@@ -159,6 +163,7 @@ def find_benchmark_hits(
         F.lit(0).alias("n_words"),
         F.array().cast(HITS).alias("hits"),
         F.array().cast("array<string>").alias("item_ids"),
+        *carried,
     )
     for block in range(max(1, blocks)):
         part = windows.filter(F.pmod(F.xxhash64("window"), F.lit(max(1, blocks))) == block)
@@ -179,11 +184,10 @@ def _scanner(rows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                     runs = merge_runs([*runs, *((x["first"], x["last"]) for x in before)]) if before else runs
                     hits.append([{"first": a, "last": b} for a, b in runs])
                     items.append(sorted(names.union(batch.column("item_ids")[i].as_py())))
-            kinds = [batch.schema.field(c).type for c in ("n_words", "hits", "item_ids")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), *map(pa.array, (counts, hits, items), kinds)],
-                ["doc_id", "text", "n_words", "hits", "item_ids"],
-            )
+            found = {"n_words": counts, "hits": hits, "item_ids": items}
+            columns = {c: batch.column(c) for c in batch.schema.names}
+            columns |= {c: pa.array(values, columns[c].type) for c, values in found.items()}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return scan
 
@@ -211,11 +215,12 @@ def remove_hits(found: DataFrame, max_hit_share: float = 0.5) -> DataFrame:
     """Decontaminated texts from the result of :func:`find_benchmark_hits`.
 
     Hit passages are cut out; a document of which more than ``max_hit_share`` of the words are hit
-    is removed as a whole. Returns doc_id, text and n_hit for the documents kept.
+    is removed as a whole. Returns doc_id, text, n_hit and carried columns for the documents kept.
     """
     counted = found.withColumn("n_hit", n_hit())
     kept = counted.filter(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    return kept.select("doc_id", _without_hits("text", "hits").alias("text"), "n_hit")
+    carried = [c for c in found.columns if c not in ("doc_id", "text", "n_words", "hits", "item_ids")]
+    return kept.select("doc_id", _without_hits("text", "hits").alias("text"), "n_hit", *carried)
 
 
 def n_hit():

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from screenloop.llm.boosted_trees import MAX_LABELLED, BoostedTrees, fit_trees, sample_labelled
 from screenloop.llm.staging import text_blocks, written
@@ -33,18 +34,19 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LA
     return fit_trees(written(sample.select("text", "label").mapInArrow(measure, "features array<double>, label int"), "features"))
 
 
-def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
-    """Score whole texts: doc_id and score, from 0 (bad) to 1 (good), one row per input row.
+def score_quality(docs: DataFrame, model: BoostedTrees, carried: Sequence[str] = ()) -> DataFrame:
+    """Score whole texts: doc_id, ``carried`` columns and score, from 0 (bad) to 1 (good), one row per input row.
 
     NULL and blank texts are scored as texts without words; other columns are ignored.
     """
     trees = docs.sparkSession.sparkContext.broadcast(model)
+    names = ["doc_id", *carried]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [quality_features(t) for _, texts in text_blocks(batch, "text", BLOCK_BYTES) for t in texts]
             scores = trees.value.probability(np.array(rows)) if rows else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(scores, pa.float64())], [*names, "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    read = docs.select(*dict.fromkeys([*names, "text"]))
+    return read.mapInArrow(score, StructType([read.schema[c] for c in names]).add("score", "double"))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from screenloop.llm.quality_model import fit_quality_model, score_quality
+from screenloop.llm.staging import written
 from screenloop.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -59,3 +62,23 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in rows} - {200} == {i for i in range(200) if i % 4}
     assert all(r["n_tokens"] == len(r["ids"]) > 0 for r in rows)
+
+
+def test_pipeline_keeps_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(12)
+    texts, labels = corpus(rng, 200)
+    more, _ = corpus(rng, 40)  # the first half without doc_id, the second half all with one
+    more += [texts[1]] * 3 + [more[1]] * 3 + [more[21]] * 3
+    number = F.col("doc_id")
+    ids = F.when(number < 200, number).when((number >= 220) & (number < 240) | (number >= 246), 1000)
+    docs = documents(spark, texts + more).withColumn("doc_id", ids)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = written(stage(spark, left, str(tmp_path)), name.replace(" ", "-"))
+        assert left.columns == docs.columns
+    expected = [(i, texts[i]) for i in range(200) if i % 4]
+    expected += [(None if i < 20 else 1000, more[i]) for i in range(40) if i % 4]
+    assert sorted(map(str, expected)) == sorted(str((r["doc_id"], r["text"])) for r in left.collect())
