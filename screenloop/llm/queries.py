@@ -19,6 +19,7 @@ from screenloop.llm import (
     toxicity,
     web_archive,
 )
+from screenloop.llm.staging import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,8 +80,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, none above its byte limit."""
-    return shards.assign_shards(_table(spark, folder, "documents"))
+    """Documents written to shards, none above its byte limit, and what the shards hold."""
+    docs = _table(spark, folder, "documents")
+    path = fresh_folder(docs, "shards")
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    shards.write_shards(shards.assign_shards(docs, place=place), path)
+    return shards.shard_contents(shards.read_shards(spark, path, docs.schema))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

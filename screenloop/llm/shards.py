@@ -2,15 +2,16 @@
 
 A document's shard is a prefix of its hash. The directory maps hash prefixes to shards: where the
 documents of a prefix exceed the byte limit, that prefix alone is split on one more bit. Sizes come
-from one histogram over prefixes, so texts are neither moved nor sorted.
+from one histogram over prefixes, so texts are only moved once, to the files of their shard.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenloop.llm.staging import written
 
@@ -25,6 +26,10 @@ def _prefix(depth: Column | int) -> Column:
     return F.call_function("shiftrightunsigned", "hash", (F.lit(BITS) - depth).cast("int"))
 
 
+def _n_bytes(text: str) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")
+
+
 def shard_directory(sized: DataFrame, max_bytes: int) -> DataFrame:
     """Directory of shards for rows of ``hash`` (of 62 bits) and ``n_bytes``.
 
@@ -63,21 +68,23 @@ def shard_directory(sized: DataFrame, max_bytes: int) -> DataFrame:
         depth = deep + 1
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
+def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, place: Column | None = None) -> DataFrame:
     """Assign every document to a shard of at most ``max_bytes`` of text.
 
     Returns one row per input row: doc_id, n_bytes (of the UTF-8 text; NULL counts as 0), shard,
-    shard_bytes and shard_docs. A text above the limit gets a shard of its own. Half of the hash
+    shard_bytes, shard_docs and document (all columns of ``docs``). A text above the limit gets a shard of its own. Half of the hash
     comes from the doc_id and half from the row's place, so repeated doc_ids (or missing ones)
-    can be split as well. Other columns are ignored.
+    can be split as well. ``place`` has to tell rows apart and to stay the same when ``docs`` is read
+    again; without it, the documents are written first to fix their places.
     """
     half = BITS // 2
-    row = F.monotonically_increasing_id()
-    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(1 << half)) * (1 << half) + F.pmod(F.xxhash64(row), F.lit(1 << half))
-    sized = written(
-        docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), hashed.alias("hash")),
-        "sized",
-    )
+    row = F.monotonically_increasing_id() if place is None else place
+    placed = docs.select(F.struct(*docs.columns).alias("document"), row.alias("place"))
+    if place is None:
+        placed = written(placed, "placed")
+    hashed = F.pmod(F.xxhash64("document.doc_id"), F.lit(1 << half)) * (1 << half) + F.pmod(F.xxhash64("place"), F.lit(1 << half))
+    rows = placed.select("document", _n_bytes("document.text"), hashed.alias("hash"))
+    sized = written(rows.select("n_bytes", "hash"), "sized")
     directory = written(shard_directory(sized, max_bytes), "directory")
     deepest = directory.agg(F.max("depth")).first()[0] or 0
     # Shards differ in depth. Listed at a common depth, they join by equality. Very deep shards are
@@ -87,13 +94,25 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         "slot", F.explode(F.sequence(*(F.call_function("shiftrightunsigned", x, F.lit(BITS - common)) for x in ("low", "high"))))
     )
     return (
-        sized.withColumn("slot", _prefix(common)).join(slots, "slot")
+        rows.withColumn("slot", _prefix(common)).join(slots, "slot")
         .filter(F.col("hash").between(F.col("low"), F.col("high")))
-        .select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")
+        .select("document.doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs", "document")
     )
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write documents to one folder per shard under ``path`` (for tables with unique doc_ids)."""
-    placed = docs.join(assigned.select("doc_id", "shard"), "doc_id")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write the documents of :func:`assign_shards` to one folder per shard under ``path``."""
+    assigned.select("document.*", "shard").repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Documents of ``schema`` from written shards, and the shard of each."""
+    stored = spark.read.schema(StructType([*schema]).add("shard", "string")).parquet(path)
+    return stored.withColumn("shard", F.coalesce("shard", F.lit("")))  # the name of an only shard is empty
+
+
+def shard_contents(stored: DataFrame) -> DataFrame:
+    """Per document of :func:`read_shards`: doc_id, n_bytes, shard, shard_bytes and shard_docs, as stored."""
+    rows = stored.select("doc_id", _n_bytes("text"), "shard")
+    sizes = written(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_docs")), "sizes")
+    return rows.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")

@@ -6,8 +6,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from screenloop.llm.shards import assign_shards, write_shards
+from screenloop.llm.queries import document_shards
+from screenloop.llm.shards import assign_shards, read_shards, write_shards
 from tests.llm.corpus import documents
 
 
@@ -34,10 +36,28 @@ def test_shards_fit_and_only_full_ones_split(spark, limit):
 
 def test_written_shards_hold_all_documents(spark, tmp_path):
     docs = documents(spark, ["a" * 50] * 40)
-    write_shards(docs, assign_shards(docs, 500), f"{tmp_path}/shards")
+    write_shards(assign_shards(docs, 500), f"{tmp_path}/shards")
     back = spark.read.option("basePath", f"{tmp_path}/shards").schema(docs.schema).parquet(f"{tmp_path}/shards/*")
     assert sorted(back.select(docs.columns).collect()) == sorted(docs.collect())
 
 
+def test_written_shards_keep_missing_and_repeated_ids_and_the_limit(spark, tmp_path):
+    number = F.col("doc_id")
+    docs = documents(spark, [f"{i:050}" for i in range(90)])
+    docs = docs.withColumn("doc_id", F.when((number >= 30) & (number < 60), 7).when(number >= 60, number))
+    write_shards(assign_shards(docs, 500), f"{tmp_path}/shards")
+    back = read_shards(spark, f"{tmp_path}/shards", docs.schema)
+    assert sorted(map(str, back.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert max(r["count"] for r in back.groupBy("shard").count().collect()) <= 10
+
+
+def test_job_writes_the_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("screenloop.llm.queries.fresh_folder", lambda df, name: f"{tmp_path}/{name}")
+    docs = documents(spark, ["é", None, "abc"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(map(tuple, document_shards(spark, str(tmp_path)).collect())) == [(0, 2, "", 5, 3), (1, 0, "", 5, 3), (2, 3, "", 5, 3)]
+    assert sorted(read_shards(spark, f"{tmp_path}/shards", docs.schema).select("doc_id", "text").dropna().collect()) == [(0, "é"), (2, "abc")]
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, [])).count() == 0
