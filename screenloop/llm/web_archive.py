@@ -16,6 +16,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ from screenloop.llm.staging import fresh_folder, text_blocks, written
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 BLOCK_BYTES = 4 << 20
+#: Records in a package at most, as its index is held in memory.
+MAX_RECORDS = 100_000
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # ZIP structures: signatures, and the layouts of their fixed parts.
 END, END64, LOCATOR64, ENTRY, LOCAL = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02", b"PK\x03\x04"
@@ -65,8 +68,20 @@ def warc_record(page: str | None, url: str | None, payload: bytes, refers_to: st
     return b"WARC/1.1\r\n" + "".join(lines).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_packages(pages: DataFrame) -> DataFrame:
-    """Write every page as a WARC record; returns the packages' paths, one per task with rows.
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+    """page_id and compressed WARC record of every page."""
+    for batch in batches:
+        ids, urls, refers = (batch.column(c).to_pylist() for c in ("page_id", "url", "refers_to"))
+        for start, payloads in text_blocks(batch, "html", BLOCK_BYTES):
+            for i, payload in enumerate(payloads, start):
+                text = [None if x is None else str(x) for x in (ids[i], refers[i])]
+                yield ids[i], gzip.compress(warc_record(text[0], urls[i], payload, text[1]), 3, mtime=0)
+
+
+def write_packages(pages: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Write every page as a WARC record; returns the packages' paths and sizes.
+
+    A task starts a new package after ``max_records`` records.
 
     Pages with equal html share one ``response`` (that of the smallest page_id); the others are
     ``revisit`` records that refer to it. A repeated attempt of a task writes a package of its own;
@@ -74,7 +89,8 @@ def write_packages(pages: DataFrame) -> DataFrame:
     """
     html = F.coalesce("html", F.lit(""))
     named = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha1(html).alias("digest"))
-    first = named.groupBy("digest").agg(F.min("page_id").alias("first"))
+    # Read from files, this side of the join lets Spark split a digest that very many pages share.
+    first = written(named.groupBy("digest").agg(F.min("page_id").alias("first")), "first-copies")
     joined = named.join(first, "digest").select(
         "page_id", "url", "html", F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(F.col("first")).alias("refers_to")
     )
@@ -83,20 +99,16 @@ def write_packages(pages: DataFrame) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_store(folder)
         store.create_dir(root)
-        path, index, at = f"{root}/{uuid.uuid4().hex}.zip", [], 0
-        with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-            with package.open(RECORDS, "w", force_zip64=True) as records:
-                for batch in batches:
-                    ids, urls, refers = (batch.column(c).to_pylist() for c in ("page_id", "url", "refers_to"))
-                    for start, payloads in text_blocks(batch, "html", BLOCK_BYTES):
-                        for i, payload in enumerate(payloads, start):
-                            text = [None if x is None else str(x) for x in (ids[i], refers[i])]
-                            data = gzip.compress(warc_record(text[0], urls[i], payload, text[1]), 3, mtime=0)
-                            records.write(data)
-                            index.append(json.dumps({"page_id": ids[i], "offset": at, "length": len(data)}))
-                            at += len(data)
-            package.writestr(INDEX, "\n".join(index))
-        if index:
+        pending = _compressed(batches)
+        for record in pending:
+            path, index, at = f"{root}/{uuid.uuid4().hex}.zip", [], 0
+            with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
+                with package.open(RECORDS, "w", force_zip64=True) as records:
+                    for page, data in chain([record], islice(pending, max_records - 1)):
+                        records.write(data)
+                        index.append(json.dumps({"page_id": page, "offset": at, "length": len(data)}))
+                        at += len(data)
+                package.writestr(INDEX, "\n".join(index))
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(index)], pa.int64())], ["path", "n_records"])
 
     return written(joined.mapInArrow(write, "path string, n_records long"), "packages")

@@ -32,6 +32,13 @@ def test_round_trip(spark):
             assert (row["record_type"], row["refers_to"], row["payload"]) == ("revisit", first, None)
 
 
+def test_equal_pages_fill_several_packages(spark):
+    pages = spark.range(25).selectExpr("id AS page_id", "'http://a.example/' AS url", "'' AS html").coalesce(1)
+    packages = write_packages(pages, max_records=10)
+    assert max(r["n_records"] for r in packages.collect()) <= 10
+    assert sorted(r["page_id"] for r in read_records(read_index(packages)).collect()) == list(range(25))
+
+
 def test_directory_with_and_without_zip64(tmp_path, monkeypatch):
     for limit in (None, 10):
         if limit:  # makes zipfile write ZIP64 records for small files too
