@@ -11,6 +11,8 @@ from screenloop.llm import (
     boilerplate,
     bpe,
     decontamination,
+    lexical_search,
+    main_text,
     near_duplicates,
     quality_model,
     quality_rules,
@@ -19,7 +21,7 @@ from screenloop.llm import (
     toxicity,
     web_archive,
 )
-from screenloop.llm.staging import fresh_folder
+from screenloop.llm.staging import fresh_folder, written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +117,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that stand on many sites."""
     return boilerplate.remove_boilerplate(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    tree = main_text.fit_block_tree(main_text.labelled_blocks(spark))
+    texts = main_text.extract_main_text(_table(spark, folder, "pages"), tree, carried=["url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = _table(spark, folder, "documents")
+    index = written(lexical_search.build_index(docs), "search-index")
+    found = lexical_search.search(docs, index, _table(spark, folder, "benchmark"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
