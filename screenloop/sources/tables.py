@@ -6,6 +6,8 @@ function returns a lazy DataFrame or writes with the DataFrame writer.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -14,13 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def apply_session_rules(spark: SparkSession) -> None:
+    """Rules that the loop's tables follow: dates and hours are those of UTC, and of repeated keys in a
+    JSON body the last counts."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
     """Read ``<base_path>/<name>.parquet``.
 
     Timestamps stored with a time zone load as ``TIMESTAMP``; those stored without one load as
     ``TIMESTAMP_NTZ`` and are cast to ``TIMESTAMP`` so that every report, window and watermark
-    sees one type.
+    sees one type. The session is set to the tables' rules (see ``apply_session_rules``).
     """
+    apply_session_rules(spark)
     df = spark.read.parquet(f"{base_path.rstrip('/')}/{name}.parquet")
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     if ntz:
@@ -78,11 +88,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables, saved models and stream checkpoints live under it, so that any executor
-    (and a restarted driver) can read them. Raises if the session names no such folder.
+    (and a restarted driver) can read them. A local session that names none gets a temporary
+    folder; on a cluster a missing setting raises.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="screenloop-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder before running jobs"
