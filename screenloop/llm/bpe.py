@@ -10,24 +10,25 @@ table.
 
 from __future__ import annotations
 
-import gc
 import json
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenloop.llm.staging import text_blocks
 
 NEVER = 1 << 60
-CACHED_CHUNKS = 200_000
+#: Most recent chunks of text (twice as many at most) and pairs of tokens that a task remembers.
+CACHED_CHUNKS, CACHED_PAIRS = 100_000, 200_000
 BLOCK_BYTES = 1 << 20
 WORD_END = "</w>"
 #: Added to a symbol's code point if it ends a word, so that each symbol is one character.
@@ -45,8 +46,31 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
-class BytePairs:
-    """Encoder and decoder for one vocabulary, read from a tokenizer's JSON description."""
+Pairs = dict[tuple[int, int], int]
+
+
+def _compatible(rank: Pairs, made: dict[int, int], parts: dict[int, tuple[int, int]], left: int, right: int) -> bool:
+    """Whether BPE leaves the border between two neighbouring tokens open.
+
+    Both tokens are taken apart again, the one made last first. At each moment the tokens that
+    touch the border must not be a pair that merges before either is used up elsewhere. Of
+    equal pairs the leftmost merges first, so a tie counts against the right token only.
+    """
+    left_used, right_used = NEVER, NEVER
+    while True:
+        merge = rank.get((left, right), NEVER)
+        if merge < left_used and merge <= right_used and merge < NEVER:
+            return False
+        if made[left] == made[right] == -1:
+            return True
+        if made[left] > made[right]:
+            left_used, left = made[left], parts[left][1]
+        else:
+            right_used, right = made[right], parts[right][0]
+
+
+class Encoder:
+    """Encoder for one vocabulary, read from a tokenizer's JSON description."""
 
     def __init__(self, description: str) -> None:
         spec = json.loads(description)
@@ -54,30 +78,31 @@ class BytePairs:
         vocab: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
-        self.text = {i: self._packed(t) for t, i in vocab.items()}
-        by_text = {t: i for i, t in self.text.items()}
+        text_of = {i: self._packed(t) for t, i in vocab.items()}
+        by_text = {t: i for i, t in text_of.items()}
 
         # Of each token: when it is made, and from which two tokens.
-        self.made = dict.fromkeys(self.text, -1)
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.rank: dict[tuple[int, int], int] = {}
+        made = dict.fromkeys(text_of, -1)
+        parts: dict[int, tuple[int, int]] = {}
+        rank: Pairs = {}
         for at, (left, right) in enumerate(model["merges"]):
             pair = vocab[left], vocab[right]
             token = vocab[left + right]
-            self.rank[pair] = at
-            if token not in self.parts:
-                self.parts[token], self.made[token] = pair, at
+            rank[pair] = at
+            if token not in parts:
+                parts[token], made[token] = pair, at
+        # The cache holds the tables, not this object, which so goes as soon as its task ends.
+        self.compatible = lru_cache(CACHED_PAIRS)(partial(_compatible, rank, made, parts))
 
         self.automaton = ahocorasick.Automaton()
-        for token, text in self.text.items():
+        for token, text in text_of.items():
             self.automaton.add_word(text, (len(text), token))
         self.automaton.make_automaton()
         self.shorter = {
             token: next((by_text[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in by_text), None)
-            for token, text in self.text.items()
+            for token, text in text_of.items()
         }
-        self.compatible = lru_cache(1 << 20)(self._compatible)
-        self.sizes = {token: len(text) for token, text in self.text.items()}
+        self.sizes = {token: len(text) for token, text in text_of.items()}
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -86,13 +111,6 @@ class BytePairs:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
 
-        pieces = {i: t.encode() for t, i in [*vocab.items(), *self.special.items()]}
-        size = max(pieces) + 1
-        table = [pieces.get(i, b"") + b" " for i in range(size)]
-        self.buffer = np.frombuffer(b"".join(table), np.uint8)
-        self.length = np.array([len(t) for t in table], np.int64)
-        self.offset = np.cumsum(self.length) - self.length
-
     def _packed(self, token: str) -> str:
         """One character for each byte; that of a word's last byte, written ``x</w>``, is raised."""
         if token.endswith(WORD_END) and token != WORD_END:
@@ -103,25 +121,6 @@ class BytePairs:
     def _ended(word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + FINAL)
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether BPE leaves the border between two neighbouring tokens open.
-
-        Both tokens are taken apart again, the one made last first. At each moment the tokens that
-        touch the border must not be a pair that merges before either is used up elsewhere. Of
-        equal pairs the leftmost merges first, so a tie counts against the right token only.
-        """
-        left_used, right_used = NEVER, NEVER
-        while True:
-            merge = self.rank.get((left, right), NEVER)
-            if merge < left_used and merge <= right_used and merge < NEVER:
-                return False
-            if self.made[left] == self.made[right] == -1:
-                return True
-            if self.made[left] > self.made[right]:
-                left_used, left = self.made[left], self.parts[left][1]
-            else:
-                right_used, right = self.made[right], self.parts[right][0]
-
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word of the split text."""
         packed = self._ended(word.encode().decode("latin-1"))
@@ -179,6 +178,20 @@ class BytePairs:
         self.recent[chunk] = known
         return known
 
+
+class Decoder:
+    """Texts of all tokens in one buffer, found by an offset table."""
+
+    def __init__(self, description: str) -> None:
+        spec = json.loads(description)
+        pieces = {i: t.encode() for t, i in spec["model"]["vocab"].items()}
+        pieces |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        size = max(pieces) + 1
+        table = [pieces.get(i, b"") + b" " for i in range(size)]
+        self.buffer = np.frombuffer(b"".join(table), np.uint8)
+        self.length = np.array([len(t) for t in table], np.int64)
+        self.offset = np.cumsum(self.length) - self.length
+
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts, joined by a space."""
         if not len(ids):
@@ -189,52 +202,75 @@ class BytePairs:
         return self.buffer[source[:-1]].tobytes().decode()
 
 
-@lru_cache(2)
-def _byte_pairs(description: str) -> BytePairs:
-    pairs = BytePairs(description)
-    gc.freeze()  # the tables live as long as the process; collections needn't look at them
-    return pairs
+def _description(df: DataFrame, tokenizer_path: str) -> Broadcast[str]:
+    """The vocabulary file, a few MB whatever the corpus, read on the driver."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return df.sparkSession.sparkContext.broadcast(file.read())
+
+
+def _id_type(df: DataFrame) -> str:
+    return df.schema["doc_id"].dataType.simpleString()
+
+
+def _encoded(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray], pa.ListArray]]:
+    """Blocks of a batch: doc_ids, token ids of each text, and the same as a column."""
+    for first, texts in text_blocks(batch, "text", BLOCK_BYTES):
+        ids = [encoder.encode(t.decode()) for t in texts]
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+        yield batch.column("doc_id").slice(first, len(texts)), ids, column
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode every whole text: doc_id, ``ids`` (array of int). One row per input row.
 
-    NULL and empty texts give an empty array; other columns are ignored. The vocabulary file (a
-    few MB whatever the corpus) is read on the driver and broadcast.
+    NULL and empty texts give an empty array, repeated rows are each encoded, and other columns are
+    ignored. A task builds the encoder's tables (half a second) and frees them when it ends, as Spark
+    keeps its Python workers for later tasks.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        description = docs.sparkSession.sparkContext.broadcast(file.read())
+    description = _description(docs, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _byte_pairs(description.value)
+        encoder = Encoder(description.value)
         for batch in batches:
-            for first, texts in text_blocks(batch, "text", BLOCK_BYTES):
-                ids = [pairs.encode(t.decode()) for t in texts]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), column], ["doc_id", "ids"])
+            for doc_ids, _, column in _encoded(encoder, batch):
+                yield pa.RecordBatch.from_arrays([doc_ids, column], ["doc_id", "ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {_id_type(docs)}, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Decode ``ids`` of :func:`encode_texts`: doc_id, ids, ``decoded``. An empty array gives ''."""
-    with open(tokenizer_path, encoding="utf-8") as file:
-        description = encoded.sparkSession.sparkContext.broadcast(file.read())
+    description = _description(encoded, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _byte_pairs(description.value)
+        decoder = Decoder(description.value)
         for batch in batches:
             ids = batch.column("ids")
             values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [pairs.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            texts = [decoder.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"]
             )
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {_id_type(encoded)}, ids array<int>, decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Encode and decode every whole text in one pass, to check a vocabulary: doc_id, ids, ``decoded``.
+
+    Equals :func:`decode_ids` of :func:`encode_texts` with one Python process per task instead of two.
+    """
+    description = _description(docs, tokenizer_path)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(description.value), Decoder(description.value)
+        for batch in batches:
+            for doc_ids, ids, column in _encoded(encoder, batch):
+                decoded = pa.array(map(decoder.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([doc_ids, column, decoded], ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(convert, f"doc_id {_id_type(docs)}, ids array<int>, decoded string")
 
 
 def with_digests(decoded: DataFrame) -> DataFrame:

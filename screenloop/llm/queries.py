@@ -35,8 +35,7 @@ def vocabulary_path() -> str:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
-    path = vocabulary_path()
-    return bpe.with_digests(bpe.decode_ids(bpe.encode_texts(_table(spark, folder, "documents"), path), path))
+    return bpe.with_digests(bpe.round_trip(_table(spark, folder, "documents"), vocabulary_path()))
 
 
 def rule_filter(spark: SparkSession, folder: str) -> DataFrame:

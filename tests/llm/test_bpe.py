@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
+import weakref
 
 import pytest
 from tokenizers import Tokenizer
 
-from screenloop.llm.bpe import decode_ids, encode_texts, with_digests
+from screenloop.llm.bpe import Encoder, decode_ids, encode_texts, round_trip, with_digests
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -25,8 +27,10 @@ def test_equals_the_library(spark, path):
     texts += ["".join(rng.choice("abcdehiklmnorstu' é1") for _ in range(120)) for _ in range(300)]
     library = Tokenizer.from_file(path)
     library.no_truncation()
-    rows = decode_ids(encode_texts(documents(spark, texts), path), path).collect()
+    docs = documents(spark, texts)
+    rows = decode_ids(encode_texts(docs, path), path).collect()
     assert len(rows) == len(texts)
+    assert sorted(rows) == sorted(round_trip(docs, path).collect())
     for row in rows:
         expected = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert row["ids"] == expected, texts[row["doc_id"]]
@@ -43,3 +47,16 @@ def test_digests_of_no_text(spark, path):
 
 def test_empty_table(spark, path):
     assert decode_ids(encode_texts(documents(spark, []), path), path).count() == 0
+
+
+def test_tables_go_with_their_encoder(path):
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    encoder.encode("some words, some more words")
+    gone = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert gone() is None
+    finally:
+        gc.enable()
