@@ -20,7 +20,7 @@ def _maybe(df: DataFrame, name: str, dtype: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
 
 
-def canonicalize_log(raw: DataFrame) -> DataFrame:
+def canonicalize_log(raw: DataFrame, one_each: bool = True) -> DataFrame:
     """Reconcile both dialects and keep one row per ``prediction_id``.
 
     Class = ``predicted_case``, else ``prediction``. P(positive) = ``prediction_probability``,
@@ -30,6 +30,7 @@ def canonicalize_log(raw: DataFrame) -> DataFrame:
     The result is hash-partitioned on ``prediction_id``, so joins on the id that follow (lab
     results, lookups) reuse that partitioning instead of shuffling the log again. Row filters
     commute with the dedup (copies are identical), so callers may filter the raw log first.
+    Without ``one_each`` all rows are kept, for callers that choose among them.
     """
     predicted_case = _maybe(raw, "predicted_case", "int")
     prediction = _maybe(raw, "prediction", "int")
@@ -54,7 +55,8 @@ def canonicalize_log(raw: DataFrame) -> DataFrame:
         _maybe(raw, "actual_result", "int").cast("int").alias("actual_result"),
         _maybe(raw, "feedback_timestamp", "timestamp").alias("feedback_timestamp"),
     )
-    out = out.dropDuplicates([ID])
+    if one_each:
+        out = out.dropDuplicates([ID])
     return out.select(
         *CANONICAL_COLUMNS[:15],
         F.when(F.col("predicted_case") == 1, F.col("prediction_probability"))

@@ -35,9 +35,11 @@ def fit_classifier(
     """Fit gradient-boosted trees (100 trees, depth 5, learning rate 0.1, seed 42 by default)
     on the flags in model order to predict ``label``. Rows with a label other than 0 or 1
     cannot train a binary classifier and are left out. Any other probabilistic ``classifier``
-    that accepts instance weights can take the trees' place."""
+    can take the trees' place; one that knows no instance weights is fitted on the rows themselves."""
     params = {**GBT_PARAMS, **(params or {})}
     rows = train.filter(F.col(label).isin(0, 1))
+    if classifier is not None and not classifier.hasParam("weightCol"):
+        return _fit_unweighted(rows, label, features, classifier)
     if tuple(features) == FLAGS:
         patterns = weighted_patterns(rows, label)
     else:
@@ -64,6 +66,19 @@ def fit_classifier(
         patterns.unpersist()
 
 
+def _fit_unweighted(
+    rows: DataFrame, label: str, features: tuple[str, ...], classifier: ProbabilisticClassifier
+) -> PipelineModel:
+    """Fit on every row, spread over the cluster; such classifiers can't take counts of equal rows."""
+    rows = rows.select(*features, F.col(label).cast("double").alias(label)).persist()
+    try:
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
+        columns = {classifier.featuresCol: "features", classifier.labelCol: label}
+        return Pipeline(stages=[assembler, classifier.copy(columns)]).fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Evaluate the ensemble on every row of ``df``: ``prediction`` (int),
     ``probability_negative`` and ``probability_positive``. Runs inside the JVM."""

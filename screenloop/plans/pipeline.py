@@ -49,7 +49,7 @@ from screenloop.schema import (
     TEST_SIZE,
     TOTAL_THRESHOLD,
 )
-from screenloop.sources.tables import NO_TEXT, Workspace, checkpoint_root, csv_ingest, table_overwrite
+from screenloop.sources.tables import CSV_READ, CSV_WRITE, Workspace, checkpoint_root, csv_ingest, table_overwrite
 
 
 def _ddl(schema) -> str:
@@ -364,7 +364,7 @@ def compare_classifiers(
 ) -> DataFrame:
     """Fit every candidate on the same training split and rank them on the same test split.
 
-    ``candidates`` maps a name to any MLlib classifier with probabilities and instance weights.
+    ``candidates`` maps a name to any MLlib classifier with probabilities.
     The first-ranked model is saved under ``models/best`` in the workspace. One row per candidate
     with the sizes of both splits and the metrics of class 1."""
     spark = training.sparkSession
@@ -586,6 +586,10 @@ def serve_prediction_requests(
 # Exports and history
 
 
+#: Times in exports: ISO 8601 with microseconds and offset.
+EXPORT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def export_predictions_csv(
     log: DataFrame,
     path: str,
@@ -612,9 +616,7 @@ def export_predictions_csv(
     # uncapped one keeps its partitions and is written in parallel.
     sink = out.coalesce(1) if cap is not None else out
     # Ids are written as they are, with their outer blanks.
-    sink.write.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option(
-        "ignoreLeadingWhiteSpace", False
-    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    sink.write.options(**CSV_WRITE, timestampFormat=EXPORT_TIME).csv(path)
     return out
 
 
@@ -627,9 +629,8 @@ def read_export(spark: SparkSession, path: str, include_symptoms: bool = True) -
     )
     if include_symptoms:
         schema += ", " + ", ".join(f"{f} int" for f in FLAGS)
-    return spark.read.option("header", True).option("nullValue", NO_TEXT).option(
-        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    ).schema(schema).csv(path)
+    # With the line end named, those inside a text are left as they are.
+    return spark.read.options(**CSV_READ, lineSep="\n", timestampFormat=EXPORT_TIME).schema(schema).csv(path)
 
 
 def refresh_dashboard(log: DataFrame, history: DataFrame, ws: Workspace) -> DataFrame:

@@ -41,6 +41,10 @@ def read_table(spark: SparkSession, base_path: str, name: str) -> DataFrame:
 #: Read option for CSV: a text that no field holds. Only absent values then read as NULL, and quoted
 #: empty text stays empty text.
 NO_TEXT = "\x00"
+#: How texts are written to CSV: quotes are doubled, and outer blanks stay.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: How they are read: a quoted text may span lines.
+CSV_READ = {"header": True, "escape": '"', "multiLine": True, "nullValue": NO_TEXT}
 
 
 def csv_ingest(
@@ -49,9 +53,11 @@ def csv_ingest(
     """Read a CSV export with a header row.
 
     With ``schema`` the declared types are used; without it Spark infers them, as the export
-    reader of the screening notebooks does. Header names may contain spaces.
+    reader of the screening notebooks does. Header names may contain spaces. A quoted field may hold
+    line breaks and doubled quotes. Each file is read by one task, so a large export should come as
+    many files.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("nullValue", NO_TEXT)
+    reader = spark.read.options(**CSV_READ).option("mode", "PERMISSIVE")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -103,6 +109,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def written_aside(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """One run's folder under the checkpoint root, with its own catalog database.

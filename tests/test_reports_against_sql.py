@@ -15,12 +15,10 @@ def _prepare_from_export(spark, folder):
     import tempfile
 
     from screenloop.schema import EXPORT_HEADER
-    from screenloop.sources.tables import read_table
+    from screenloop.sources.tables import CSV_WRITE, read_table
 
     path = tempfile.mkdtemp(prefix="export-", dir="/tmp") + "/encounters.csv"
-    read_table(spark, folder, "encounters").toDF(*EXPORT_HEADER).write.option("header", True).option(
-        "ignoreLeadingWhiteSpace", False
-    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    read_table(spark, folder, "encounters").toDF(*EXPORT_HEADER).write.options(**CSV_WRITE).csv(path)
     return jobs.prepare_training_data(spark, path)
 
 

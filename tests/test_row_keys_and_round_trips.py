@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.sql import functions as F
 
 from screenloop.operators.canonical import canonicalize_log
@@ -10,8 +10,9 @@ from screenloop.operators.intake import parse_result_forms
 from screenloop.operators.model import fit_classifier, score
 from screenloop.operators.prepare import retraining_set, stratified_split
 from screenloop.operators.ranking import recent_report
-from screenloop.plans.pipeline import export_predictions_csv, read_export
-from screenloop.schema import FLAGS, LABEL
+from screenloop.plans.pipeline import export_predictions_csv, read_encounter_export, read_export
+from screenloop.schema import EXPORT_SCHEMA, FLAGS, LABEL
+from screenloop.sources.tables import CSV_WRITE
 
 from helpers import at, raw_log, six_row_log
 
@@ -34,7 +35,7 @@ def test_equal_rows_are_split_row_by_row(spark):
 
 
 def test_export_keeps_ids_as_they_are(spark, tmp_path):
-    ids = ["  padded ", "", None, 'quote " and, comma', "\ttab"]
+    ids = ["  padded ", "", None, 'quote " and, comma', "\ttab", "two\nlines", "two\r\nlines\n", "end\\", 'end\\"', "\r", '"']
     log = canonicalize_log(raw_log(spark, [dict(id=f"p{i}", patient=p, ts=at(i), cls=1, prob=0.9) for i, p in enumerate(ids)]))
     export_predictions_csv(log, f"{tmp_path}/export")
     back = {r["prediction_id"]: r["patient_id"] for r in read_export(spark, f"{tmp_path}/export").collect()}
@@ -42,6 +43,14 @@ def test_export_keeps_ids_as_they_are(spark, tmp_path):
     assert back["p1"] == "" and back["p2"] is None
 
 
+def test_encounter_export_keeps_texts_that_span_lines(spark, tmp_path):
+    films = ["Neg", 'Pos "++"\nsecond line', "a\\", "", None, "x,\n\ny", ' " ']
+    rows = [(f"L{i}", "F", 30, 37.0, film, 1, *[0] * 10) for i, film in enumerate(films)]
+    encounters = spark.createDataFrame(rows, EXPORT_SCHEMA)
+    encounters.write.options(**CSV_WRITE).csv(f"{tmp_path}/export")
+    assert sorted(read_encounter_export(spark, f"{tmp_path}/export").collect()) == sorted(encounters.collect())
+
+
 def test_form_ids_lose_white_space_of_any_kind(spark):
     forms = spark.createDataFrame(
         [(1, None, "web", "\t p1 \n", "Positive (1)"), (2, None, "web", "\t\n", "Positive (1)")],
@@ -58,6 +67,13 @@ def test_another_classifier_takes_the_trees_place(spark):
     assert all(r["prediction"] == r[LABEL] for r in score(model, train, keep=[LABEL]).collect())
 
 
+def test_a_classifier_without_weights_learns_from_the_rows(spark):
+    rows = [tuple([i % 2] + [0] * 9 + [i % 2]) for i in range(40)]
+    train = spark.createDataFrame(rows, ", ".join(f"{f} int" for f in (*FLAGS, LABEL)))
+    model = fit_classifier(train, classifier=MultilayerPerceptronClassifier(layers=[10, 3, 2], seed=1))
+    assert all(r["prediction"] == r[LABEL] for r in score(model, train, keep=[LABEL]).collect())
+
+
 def test_report_styles(spark):
     log = canonicalize_log(six_row_log(spark))
     web = [tuple(r)[:5] for r in recent_report(log, style="web").orderBy("rank").collect()]
