@@ -47,6 +47,11 @@ def _feedback_window_log(spark: SparkSession, base: str, start, end) -> DataFram
     return canonicalize_log(raw)
 
 
+def _recent_feedback(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    end = timestamp_lit(DEFAULT_AS_OF)
+    return _feedback_window_log(spark, base, end - F.make_dt_interval(F.lit(days)), end)
+
+
 def _recent_log(spark: SparkSession, base: str, n: int, pending_only: bool = False) -> DataFrame:
     raw = _raw(spark, base)
     if pending_only:
@@ -394,8 +399,7 @@ def refit_on_feedback(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evaluate_challenger(spark: SparkSession, base: str) -> DataFrame:
-    end = timestamp_lit(DEFAULT_AS_OF)
-    recent = _feedback_window_log(spark, base, end - F.make_dt_interval(F.lit(30)), end)
+    recent = _recent_feedback(spark, base)
     metrics_df, _ = pipeline.evaluate_challenger_run(_training(spark, base), recent, DEFAULT_AS_OF)
     return metrics_df
 
@@ -414,6 +418,7 @@ def learning_cycle(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "model_performance"),
         ws,
         DEFAULT_AS_OF,
+        recent=_recent_feedback(spark, base),
     )
 
 
@@ -467,10 +472,11 @@ def daily_training_run(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace.create(spark, "daily")
     return pipeline.daily_training_run(
         read_table(spark, base, "encounters"),
-        _log(spark, base),
+        _confirmed_log(spark, base),
         read_table(spark, base, "model_performance"),
         ws,
         DEFAULT_AS_OF,
+        recent=_recent_feedback(spark, base),
     )
 
 

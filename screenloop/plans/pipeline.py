@@ -49,7 +49,7 @@ from screenloop.schema import (
     TEST_SIZE,
     TOTAL_THRESHOLD,
 )
-from screenloop.sources.tables import CSV_READ, CSV_WRITE, Workspace, checkpoint_root, csv_ingest, table_overwrite
+from screenloop.sources.tables import CSV_READ, CSV_WRITE, Workspace, checkpoint_root, csv_ingest, table_overwrite, written_aside
 
 
 def _ddl(schema) -> str:
@@ -409,6 +409,7 @@ def learning_cycle(
     days: int = RETRAIN_WINDOW_DAYS,
     min_gain: float = MIN_ACCURACY_GAIN,
     champion: PipelineModel | None = None,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """One continuous-learning run, returning one status row.
 
@@ -421,7 +422,11 @@ def learning_cycle(
     score stored from different data; that bias is kept deliberately so that decisions
     match the scheduled job's. Passing the deployed ``champion`` switches to the fair mode:
     both models are scored on the same held-out feedback (``holdout_comparison``) and the
-    gain is measured between them."""
+    gain is measured between them.
+
+    The whole log only serves to count results for the trigger. All later steps share one copy of
+    the last ``days`` days of feedback; a caller that can read those without the rest of the log
+    passes them as ``recent``."""
     spark = log.sparkSession
     schema = (
         "status string, reason string, trigger string, model_version string, new_accuracy double, "
@@ -431,6 +436,7 @@ def learning_cycle(
     if trig["decision"] == "skipped":
         reason = f"Insufficient feedback - Daily: {trig['daily_count']}/{daily}, Total: {trig['total_count']}/{total}"
         return spark.createDataFrame([("skipped", reason, None, None, None, None, None, None, None)], schema)
+    log = written_aside(feedback_since(log if recent is None else recent, as_of, days), "recent-feedback")
     if champion is not None:
         compared, model = holdout_comparison(training, log, champion, as_of, days)
         fb = compared.filter(F.col("model") == "challenger").first()
@@ -696,9 +702,10 @@ def daily_training_run(
     history: DataFrame,
     ws: Workspace,
     as_of: str,
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """The scheduled daily run: prepare the training data, train an initial model, then run
-    the learning cycle, in that order. The workspace's history starts from ``history`` and
+    the learning cycle (which takes ``recent``), in that order. The workspace's history starts from ``history`` and
     keeps every row (initialisation never resets it). Returns one row per step."""
     spark = log.sparkSession
     init_tables(spark, ws.database)
@@ -710,7 +717,7 @@ def daily_training_run(
     earlier = (dt.datetime.fromisoformat(as_of) - dt.timedelta(seconds=1)).isoformat(sep=" ")
     summary, _ = initial_training(training, ws, earlier)
     first = summary.first()
-    cycle = learning_cycle(training, log, spark.table(ws.table("model_performance")), ws, as_of).first()
+    cycle = learning_cycle(training, log, spark.table(ws.table("model_performance")), ws, as_of, recent=recent).first()
     schema = "step int, name string, status string, model_version string, detail string"
     return spark.createDataFrame(
         [

@@ -53,6 +53,9 @@ def test_scoring_stream_equals_batch(spark, small, tmp_path, quick_model):
     assert logged.count() == accepted  # each request once, also if copies came in different batches
     assert spark.read.parquet(folders.output("quarantine")).count() == want.filter("status = 'rejected'").count()
     assert canonicalize_log(logged).count() == accepted
+    # The request ids seen are kept on disk: RocksDB stores its snapshots and logs as archives.
+    state = tmp_path / "out" / "checkpoint" / "state"
+    assert list(state.rglob("*.zip")) or list(state.rglob("*.changelog"))
 
 
 def test_replayed_batch_adds_nothing(spark, small, tmp_path, quick_model):
@@ -97,6 +100,30 @@ def test_result_stream_equals_batch(spark, small, tmp_path):
     assert _rows(unknown) == _rows(want_unknown)
 
 
+def test_compacted_results_give_the_same_log(spark, small, tmp_path):
+    messages = read_table(spark, small, "lab_results")
+    landing, folders = str(tmp_path / "in"), streams.StreamFolders(str(tmp_path / "out"))
+    log = f"{small}/predictions.parquet"
+    assert streams.compact_results(spark, folders) is None  # nothing stored yet
+    covered = []
+    for _ in _waves(messages, landing):
+        streams.start_result_stream(_stream(spark, landing, messages.schema), None, folders).awaitTermination()
+        before, unknown = (_rows(view(spark, log, folders)) for view in (streams.current_log, streams.unknown_results))
+        covered.append(streams.compact_results(spark, folders))
+        assert _rows(streams.current_log(spark, log, folders)) == before
+        assert _rows(streams.unknown_results(spark, log, folders)) == unknown
+    assert covered == [1, 4]  # of three batches a wave, the newest waits
+    assert streams.compact_results(spark, folders) is None
+    assert before == _rows(feedback.apply_lab_results(canonicalize_log(spark.read.parquet(log)), messages))
+    # The last batch counts as interrupted and runs again.
+    stored = spark.read.parquet(folders.output("results")).count()
+    for mark in (tmp_path / "out" / "checkpoint" / "commits").glob("*5*"):
+        mark.unlink()
+    streams.start_result_stream(_stream(spark, landing, messages.schema), None, folders).awaitTermination()
+    assert spark.read.parquet(folders.output("results")).count() == stored
+    assert _rows(streams.current_log(spark, log, folders)) == before
+
+
 def test_retrain_signal_equals_brute_force(spark, small, tmp_path):
     messages = read_table(spark, small, "lab_results")
     log = canonicalize_log(read_table(spark, small, "predictions"))
