@@ -45,7 +45,8 @@ def update_daily_log(raw: DataFrame, table: str) -> list:
     if spark.catalog.tableExists(table):
         _replace_dates(rows, table)
     else:
-        rows.write.format("parquet").partitionBy(DATE).saveAsTable(table)
+        # Ids are random, so only Bloom filters tell a scan which row groups can hold one.
+        rows.write.format("parquet").option(f"parquet.bloom.filter.enabled#{ID}", "true").partitionBy(DATE).saveAsTable(table)
     return dates
 
 
@@ -86,3 +87,10 @@ def daily_log(spark: SparkSession, table: str, start: str | None = None, end: st
     if end is not None:
         log = log.filter(F.col(DATE) <= F.lit(end).cast("date"))
     return log.select(*CANONICAL_COLUMNS)
+
+
+def find_predictions(spark: SparkSession, table: str, ids: Sequence[str]) -> DataFrame:
+    """The logged predictions with the ids given (a few; for many, join with ``lookup_prediction``).
+
+    The ids reach the scan, which skips every part of the table whose Bloom filter rules them out."""
+    return daily_log(spark, table).filter(F.col(ID).isin(list(ids)))

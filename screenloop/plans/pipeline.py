@@ -230,7 +230,7 @@ def initial_training(
             "avg_reward",
         )
         init_tables(spark, ws.database)
-        perf.write.insertInto(ws.table("model_performance"))
+        record_performance(perf, ws)
         meta = row.select(
             "model_version",
             timestamp_lit(as_of).alias("training_date"),
@@ -470,7 +470,7 @@ def learning_cycle(
             F.lit(float(2 * correct - n)).alias("reward_sum"),
             F.lit((2 * correct - n) / n if n else 0.0).alias("avg_reward"),
         )
-        perf_row.write.insertInto(ws.table("model_performance"))
+        record_performance(perf_row, ws)
     return spark.createDataFrame(
         [(
             "updated" if updated else "not_updated",
@@ -686,16 +686,24 @@ def performance_rows(log: DataFrame, as_of: str, model_version: str | None = Non
     )
 
 
+def record_performance(rows: DataFrame, ws: Workspace) -> None:
+    """Append rows to the performance history unless it holds their version and time already, so that a
+    retried job doesn't count twice."""
+    history = rows.sparkSession.table(ws.table("model_performance"))
+    there = history.select("model_version", "metric_timestamp")
+    rows.join(there, ["model_version", "metric_timestamp"], "left_anti").select(*rows.columns).write.insertInto(
+        ws.table("model_performance")
+    )
+
+
 def log_performance(log: DataFrame, ws: Workspace, as_of: str, model_version: str | None = None) -> DataFrame:
     """Compute performance rows and append them to the history table; returns the rows."""
     spark = log.sparkSession
     init_tables(spark, ws.database)
     rows = performance_rows(log, as_of, model_version)
-    rows.write.insertInto(ws.table("model_performance"))
+    record_performance(rows, ws)
     return rows
 
-
-
 def daily_training_run(
     raw_encounters: DataFrame,
     log: DataFrame,

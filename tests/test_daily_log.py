@@ -7,7 +7,7 @@ import os
 
 from screenloop.operators import reports
 from screenloop.operators.canonical import canonicalize_log
-from screenloop.plans.daily_log import daily_log, update_daily_log
+from screenloop.plans.daily_log import daily_log, find_predictions, update_daily_log
 from screenloop.schema import FLAGS
 from screenloop.sources.tables import Workspace, read_table
 from tests.conftest import assert_same_rows
@@ -58,6 +58,19 @@ def test_an_update_rewrites_only_its_dates(spark):
     assert add() == []
 
 
+def test_looking_up_an_id_skips_what_cannot_hold_it(spark, small):
+    table = Workspace.create(spark, "lookup").table("log")
+    raw = read_table(spark, small, "predictions")
+    update_daily_log(raw, table)
+    update_daily_log(raw.filter("prediction_timestamp >= '2025-06-01'"), table)  # replaced dates have filters, too
+    total = daily_log(spark, table).count()
+    wanted = daily_log(spark, table, "2025-06-10").first()
+    found = find_predictions(spark, table, [wanted["prediction_id"], "unknown"])
+    assert found.collect() == [wanted]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < total / 10
+
+
 def test_reports_equal_those_of_the_raw_log_without_a_shuffle_by_id(spark, small):
     table = Workspace.create(spark, "whole").table("log")
     raw = read_table(spark, small, "predictions")
