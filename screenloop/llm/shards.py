@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from screenloop.llm.staging import written
 
 SHARD_BYTES = 64 << 20
-#: Bits that one pass over the histogram can split by.
+#: Bits that each further pass over the sizes can split by.
 STEP = 6
 BITS = 62
 
@@ -34,14 +34,15 @@ def shard_directory(sized: DataFrame, max_bytes: int) -> DataFrame:
     """Directory of shards for rows of ``hash`` (of 62 bits) and ``n_bytes``.
 
     Columns: low and high (the hashes a shard spans), depth (bits of its prefix), shard (the prefix
-    in binary), shard_bytes and shard_docs. Only a document above the limit makes a larger shard,
-    of its own.
+    in binary), shard_bytes and shard_docs. All documents start in one shard, and only what exceeds
+    the limit is split. Only a document above the limit makes a larger shard, of its own.
     """
     total = sized.agg(F.sum("n_bytes")).first()[0] or 0
-    depth = max(0, math.floor(math.log2(max(1, total / max_bytes))) - 1)
+    # The first pass reaches the depth at which evenly spread documents would fit.
+    depth, step = 0, max(STEP, math.ceil(math.log2(max(1, total / max_bytes))) + 2)
     open_rows, directory = sized, None
     while True:
-        deep = min(BITS, depth + STEP)
+        deep = min(BITS, depth + step)
         fine = open_rows.groupBy(_prefix(deep).alias("fine")).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"))
         levels = fine.withColumn("depth", F.explode(F.sequence(F.lit(depth), F.lit(deep))))
         levels = levels.withColumn("prefix", F.call_function("shiftrightunsigned", "fine", (F.lit(deep) - F.col("depth")).cast("int")))
@@ -65,7 +66,7 @@ def shard_directory(sized: DataFrame, max_bytes: int) -> DataFrame:
                 "shard_docs",
             )
         open_rows = open_rows.withColumn("prefix", _prefix(deep)).join(full, "prefix", "left_semi").drop("prefix")
-        depth = deep + 1
+        depth, step = deep + 1, STEP
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, place: Column | None = None) -> DataFrame:
@@ -101,8 +102,12 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, place: Column |
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the documents of :func:`assign_shards` to one folder per shard under ``path``."""
-    assigned.select("document.*", "shard").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write the documents of :func:`assign_shards` to one folder per shard under ``path``.
+
+    There are as many tasks as shards, so that a task's share doesn't grow with the table.
+    """
+    tasks = max(1, assigned.select("shard").distinct().count())
+    assigned.select("document.*", "shard").repartition(tasks, "shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -30,10 +30,21 @@ def test_shards_fit_and_only_full_ones_split(spark, limit):
         assert {(r["shard_bytes"], r["shard_docs"]) for r in members} == {(size, len(members))}
         assert size <= limit or len(members) == 1
         assert not any(name != other and other.startswith(name) for other in shards)
+    for name in shards:  # what a shard was split from held too much
+        above = [r for other in shards for r in shards[other] if other.startswith(name[:-1])]
+        assert not name or (sum(r["n_bytes"] for r in above) > limit and len(above) > 1)
     if limit == 10**9:
         assert len(shards) == 1
 
 
+def test_one_huge_text_leaves_small_ones_together(spark):
+    docs = documents(spark, ["x" * 6400] + ["x"] * 100)
+    rows = assign_shards(docs, 100).collect()
+    huge = next(r for r in rows if r["n_bytes"] == 6400)
+    assert huge["shard_docs"] == 1
+    assert len({r["shard"] for r in rows}) <= len(huge["shard"]) + 1  # each split left at most one beside its path
+
+
 def test_written_shards_hold_all_documents(spark, tmp_path):
     docs = documents(spark, ["a" * 50] * 40)
     write_shards(assign_shards(docs, 500), f"{tmp_path}/shards")
