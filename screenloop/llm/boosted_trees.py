@@ -58,13 +58,15 @@ def constant(share: float) -> BoostedTrees:
 def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_LABELLED) -> DataFrame:
     """Texts of at most ``max_rows`` labelled documents: doc_id, text, label (0 or 1).
 
-    The ids drawn are broadcast; their number is bounded by ``max_rows``.
+    The ids drawn are broadcast; their number is bounded by ``max_rows``. Of several texts under one
+    doc_id, the first in alphabetical order is taken, so repeated rows don't add to the sample.
     """
     drawn = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
+        labels.select("doc_id", F.col(label).cast("int").alias("label")).filter(F.col("label").isin(0, 1)).distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
 
 
 def fit_trees(rows: DataFrame, rounds: int = ROUNDS, depth: int = DEPTH) -> BoostedTrees:

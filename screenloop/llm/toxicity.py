@@ -25,8 +25,10 @@ from screenloop.llm.staging import text_blocks, written
 from screenloop.llm.text_statistics import byte_classes
 
 BLOCK_BYTES = 4 << 20
-#: Entries of the lexicon at most, toxic texts that an entry must be in, and its least log odds.
-MAX_LEXICON, MIN_TEXTS, MIN_ODDS = 5000, 4, 2.0
+#: Entries of the lexicon at most.
+MAX_LEXICON = 5000
+#: Toxic texts that an entry of the lexicon must be in, and its least log odds.
+MIN_TEXTS, MIN_ODDS = 4, 2.0
 PREFIXES = (4, 5, 6, 8)
 NEAR_WORDS = 5
 CACHED_WORDS = 300_000
@@ -143,24 +145,28 @@ class ToxicityModel:
         return np.interp(self.trees.margin(features), self.votes, self.probabilities)
 
 
-def _learn_lexicon(sample: DataFrame) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, max_entries: int) -> Lexicon:
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, other = totals.get(1, 0), totals.get(0, 0)
     counts = sample.select("text", "label").mapInArrow(_counts, "entry string, toxic long, other long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (other + 1))
-    best = counts.filter((F.col("toxic") >= MIN_TEXTS) & (odds >= MIN_ODDS)).orderBy(F.desc("toxic"), "entry").limit(MAX_LEXICON)
+    best = counts.filter((F.col("toxic") >= MIN_TEXTS) & (odds >= MIN_ODDS)).orderBy(F.desc("toxic"), "entry").limit(max_entries)
     return Lexicon({r["entry"]: (r["toxic"], r["other"]) for r in best.collect()}, toxic, other)
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED, max_lexicon: int = MAX_LEXICON
+) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic: 1 or 0), at most ``max_rows`` of them.
 
+    The lexicon keeps the ``max_lexicon`` entries that stand in most toxic texts.
+
     A fifth of the labelled texts only serves the calibration. NULL labels and labels without a
     document are passed over; without labels of both kinds every text gets the same score.
     """
     sample = written(sample_labelled(docs, labels, "toxic", max_rows), "labelled")
-    lexicon = _learn_lexicon(sample)
+    lexicon = _learn_lexicon(sample, max_lexicon)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {y: _Weights(lexicon, y) for y in (0, 1)}
