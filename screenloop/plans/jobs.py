@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from screenloop.operators import feedback as fb
 from screenloop.operators import audits, filters, intake, metrics, model, prepare, present, ranking, reports
 from screenloop.operators.canonical import canonicalize_log, recent_slice
-from screenloop.plans import pipeline
+from screenloop.plans import backtest, pipeline
 from screenloop.functions.exprs import timestamp_lit
 from screenloop.schema import DEFAULT_AS_OF, FLAGS, LABEL
 from screenloop.sources.tables import Workspace, read_table
@@ -422,6 +422,13 @@ def learning_cycle(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def backtest_learning_cycles(spark: SparkSession, base: str) -> DataFrame:
+    """The learning cycle replayed at the end of every day of the log."""
+    return backtest.backtest_learning_cycles(
+        _training(spark, base), _confirmed_log(spark, base), read_table(spark, base, "model_performance")
+    )
+
+
 def serve_prediction_requests(spark: SparkSession, base: str) -> DataFrame:
     ws = Workspace.create(spark, "serve")
     fitted = _fitted_model(spark, base)
