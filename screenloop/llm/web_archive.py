@@ -8,6 +8,7 @@ ZIP's directory, the index, and then only the bytes of the records it wants; not
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import json
@@ -30,6 +31,8 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 BLOCK_BYTES = 4 << 20
 #: Records in a package at most, as its index is held in memory.
 MAX_RECORDS = 100_000
+#: Names the reason of a revisit: its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 # ZIP structures: signatures, and the layouts of their fixed parts.
 END, END64, LOCATOR64, ENTRY, LOCAL = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02", b"PK\x03\x04"
@@ -44,21 +47,43 @@ def _open_store(path: str) -> tuple[fs.FileSystem, str]:
     """File system and path for a folder that tasks can reach: a URI, or a plain shared path."""
     if path.startswith("file:"):
         path = "/" + path[len("file:") :].lstrip("/")
+    if path.startswith(("s3a:", "s3n:")):  # Hadoop's names for S3
+        path = "s3" + path[3:]
     return fs.FileSystem.from_uri(path)
 
 
 # ---------------------------------------------------------------- writing
 
 
-def warc_record(page: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
-    """One WARC record; with ``refers_to`` a revisit without payload."""
-    block = HTTP_HEAD + (b"" if refers_to is not None else payload)
+@dataclass(frozen=True)
+class Crawl:
+    """What the records of one run share: their date, and the namespace of their ids."""
+
+    date: str
+    namespace: uuid.UUID
+
+    @classmethod
+    def now(cls) -> Crawl:
+        return cls(dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), uuid.uuid4())
+
+    def response_id(self, page: str | None, digest: str) -> str:
+        """Id of a page's response, which a revisit can name without having seen the record."""
+        return f"<urn:uuid:{uuid.uuid5(self.namespace, f'{page} {digest}')}>"
+
+
+def warc_record(crawl: Crawl, page: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
+    """One WARC record; with ``refers_to``, a page_id, a revisit without payload."""
+    digest, revisit = payload_digest(payload), refers_to is not None
+    block = HTTP_HEAD + (b"" if revisit else payload)
     head = {
-        "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
-        "WARC-Target-URI": None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%~"),
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        "WARC-Type": "revisit" if revisit else "response",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if revisit else crawl.response_id(page, digest),
+        "WARC-Date": crawl.date,
+        "WARC-Target-URI": quote(url or f"urn:page:{page}", safe=":/?#[]@!$&'()*+,;=%~"),
+        "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Profile": SAME_PAYLOAD if revisit else None,
+        "WARC-Refers-To": crawl.response_id(refers_to, digest) if revisit else None,
+        "Refers-To-Page": refers_to,
         "Page-ID": page,
         "Payload-Length": len(payload),
         "Content-Type": "application/http; msgtype=response",
@@ -68,14 +93,14 @@ def warc_record(page: str | None, url: str | None, payload: bytes, refers_to: st
     return b"WARC/1.1\r\n" + "".join(lines).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+def _compressed(batches: Iterator[pa.RecordBatch], crawl: Crawl) -> Iterator[tuple[int | None, bytes]]:
     """page_id and compressed WARC record of every page."""
     for batch in batches:
         ids, urls, refers = (batch.column(c).to_pylist() for c in ("page_id", "url", "refers_to"))
         for start, payloads in text_blocks(batch, "html", BLOCK_BYTES):
             for i, payload in enumerate(payloads, start):
                 text = [None if x is None else str(x) for x in (ids[i], refers[i])]
-                yield ids[i], gzip.compress(warc_record(text[0], urls[i], payload, text[1]), 3, mtime=0)
+                yield ids[i], gzip.compress(warc_record(crawl, text[0], urls[i], payload, text[1]), 3, mtime=0)
 
 
 def write_packages(pages: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
@@ -84,7 +109,7 @@ def write_packages(pages: DataFrame, max_records: int = MAX_RECORDS) -> DataFram
     A task starts a new package after ``max_records`` records.
 
     Pages with equal html share one ``response`` (that of the smallest page_id); the others are
-    ``revisit`` records that refer to it. A repeated attempt of a task writes a package of its own;
+    ``revisit`` records that refer to it. Repeated rows of a page are repeated records under one id. A repeated attempt of a task writes a package of its own;
     only the paths of successful attempts are returned, so a lost executor leaves no double records.
     """
     html = F.coalesce("html", F.lit(""))
@@ -94,12 +119,12 @@ def write_packages(pages: DataFrame, max_records: int = MAX_RECORDS) -> DataFram
     joined = named.join(first, "digest").select(
         "page_id", "url", "html", F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(F.col("first")).alias("refers_to")
     )
-    folder = fresh_folder(pages, "packages")
+    folder, crawl = fresh_folder(pages, "packages"), Crawl.now()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_store(folder)
         store.create_dir(root)
-        pending = _compressed(batches)
+        pending = _compressed(batches, crawl)
         for record in pending:
             path, index, at = f"{root}/{uuid.uuid4().hex}.zip", [], 0
             with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
@@ -226,6 +251,7 @@ def read_records(index: DataFrame) -> DataFrame:
         path, file = None, None
         for batch in batches:
             out: list[tuple] = []
+            size = 0
             for row in batch.to_pylist():
                 if row["path"] != path:
                     path = row["path"]
@@ -236,17 +262,17 @@ def read_records(index: DataFrame) -> DataFrame:
                 response = fields["WARC-Type"] == "response"
                 if response and payload_digest(payload) != digest:
                     raise ValueError(f"damaged record of page {row['page_id']}")
-                refers = fields.get("WARC-Refers-To", "<urn:page:>")[len("<urn:page:") : -1]
-                page = fields.get("Page-ID")
+                page, refers = fields.get("Page-ID"), fields.get("Refers-To-Page")
                 out.append(
                     (
-                        None if page is None else int(page), fields["WARC-Type"], int(refers) if refers else None,
+                        None if page is None else int(page), fields["WARC-Type"], None if refers is None else int(refers),
                         payload if response else None, int(fields["Payload-Length"]), digest,
                     )
                 )
-                if len(out) == 500:
+                size += len(payload)
+                if size > BLOCK_BYTES:
                     yield _batch(out)
-                    out = []
+                    out, size = [], 0
             yield _batch(out)
 
     parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))

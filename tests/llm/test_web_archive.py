@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import zipfile
 
@@ -32,6 +33,39 @@ def test_round_trip(spark):
             assert (row["record_type"], row["refers_to"], row["payload"]) == ("revisit", first, None)
 
 
+def test_records_have_all_mandatory_fields_and_references_resolve(spark):
+    rows = [(3, "http://a.example/3", "same"), (1, None, "same"), (2, "http://a.example/2", "other"), (None, "http://a.example/", "same")]
+    packages = write_packages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2))
+    records = []
+    for package in packages.collect():
+        store, path = web_archive._open_store(package["path"])
+        with zipfile.ZipFile(store.open_input_file(path)) as archive:
+            data = gzip.decompress(archive.read(web_archive.RECORDS))
+        while data:  # records follow one another, as any WARC reader expects
+            head, _, rest = data.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            length = int(fields["Content-Length"])
+            assert version == "WARC/1.1" and rest[length : length + 4] == b"\r\n\r\n"
+            records.append(fields)
+            data = rest[length + 4 :]
+    assert len(records) == 4
+    by_id = {f["WARC-Record-ID"]: f for f in records}
+    assert len(by_id) == 4
+    for fields in records:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "Content-Length"} <= set(fields)
+        if fields["WARC-Type"] == "revisit":
+            target = by_id[fields["WARC-Refers-To"]]
+            assert fields["WARC-Profile"] == web_archive.SAME_PAYLOAD
+            assert (target["WARC-Type"], target["Page-ID"]) == ("response", "1")
+            assert target["WARC-Payload-Digest"] == fields["WARC-Payload-Digest"]
+
+
+def test_hadoop_names_of_s3_are_understood(monkeypatch):
+    monkeypatch.setattr(web_archive, "fs", type("Files", (), {"FileSystem": type("System", (), {"from_uri": staticmethod(str)})}))
+    assert [web_archive._open_store(f"{x}://bucket/a") for x in ("s3a", "s3n", "s3")] == ["s3://bucket/a"] * 3
+
+
 def test_equal_pages_fill_several_packages(spark):
     pages = spark.range(25).selectExpr("id AS page_id", "'http://a.example/' AS url", "'' AS html").coalesce(1)
     packages = write_packages(pages, max_records=10)
