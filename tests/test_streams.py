@@ -58,6 +58,22 @@ def test_scoring_stream_equals_batch(spark, small, tmp_path, quick_model):
     assert list(state.rglob("*.zip")) or list(state.rglob("*.changelog"))
 
 
+def test_each_batch_is_read_once(spark, small, tmp_path, quick_model):
+    requests = read_table(spark, small, "prediction_requests").limit(60)
+    landing, folders = str(tmp_path / "in"), streams.StreamFolders(str(tmp_path / "out"))
+    requests.coalesce(1).write.parquet(landing)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    arriving = _stream(spark, landing, requests.schema).withColumn("body", counted("body"))
+    streams.start_scoring(arriving, quick_model, "v1", folders).awaitTermination()
+    assert read.value == spark.read.parquet(landing).count()
+
+
 def test_replayed_batch_adds_nothing(spark, small, tmp_path, quick_model):
     requests = read_table(spark, small, "prediction_requests").limit(60)
     landing, folders = str(tmp_path / "in"), streams.StreamFolders(str(tmp_path / "out"))
