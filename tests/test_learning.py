@@ -53,3 +53,20 @@ def test_promotion_writes_model_and_history_only_when_updated(spark, inputs):
     assert r2["status"] == "not_updated" and r2["reason"] == "insufficient_improvement"
     assert r2["accuracy_improvement"] == r2["new_accuracy"] - 1.0
     assert not spark.catalog.tableExists(ws2.table("model_performance"))
+
+
+def test_recent_feedback_is_copied_without_sorting_the_log(spark, small, inputs, monkeypatch):
+    """Copies of a prediction are dropped by hashing, which texts that the cycle doesn't need would prevent."""
+    training, _, perf = inputs
+
+    class Copied(Exception):
+        pass
+
+    def copy(rows, name):
+        raise Copied(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(pipeline, "written_aside", copy)
+    log = canonicalize_log(read_table(spark, small, "predictions").filter("actual_result IS NOT NULL"))  # not cached
+    with pytest.raises(Copied) as plan:
+        pipeline.learning_cycle(training, log, perf, None, AS_OF)
+    assert "HashAggregate" in str(plan.value) and "SortAggregate" not in str(plan.value)
