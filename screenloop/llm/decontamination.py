@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from screenloop.llm.staging import text_blocks
 
@@ -148,7 +147,8 @@ def find_benchmark_hits(
 
     Returns one row per input row: doc_id, text, n_words, ``hits`` (runs of hit words, as numbers
     of the first and last word), ``item_ids`` (benchmark items with a window in the document,
-    sorted) and the ``carried`` columns. NULL and empty texts have no words and no hits; an empty benchmark hits nothing; other
+    sorted), ``rest`` (the text without its hits; NULL if it has none) and the ``carried`` columns.
+    NULL and empty texts have no words and no hits; an empty benchmark hits nothing; other
     columns are ignored. A benchmark of more than ``max_broadcast_bytes`` is scanned for in blocks.
     """
     spark = docs.sparkSession
@@ -163,6 +163,7 @@ def find_benchmark_hits(
         F.lit(0).alias("n_words"),
         F.array().cast(HITS).alias("hits"),
         F.array().cast("array<string>").alias("item_ids"),
+        F.lit(None).cast("string").alias("rest"),
         *carried,
     )
     for block in range(max(1, blocks)):
@@ -176,7 +177,7 @@ def _scanner(rows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _prepare(rows.value)
         for batch in batches:
-            counts, hits, items = [], [], []
+            counts, hits, items, rests = [], [], [], []
             for first, texts in text_blocks(batch, "text", BLOCK_BYTES):
                 for i, (n, runs, names) in enumerate(_scan(texts, table), first):
                     before = batch.column("hits")[i].as_py()
@@ -184,7 +185,8 @@ def _scanner(rows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                     runs = merge_runs([*runs, *((x["first"], x["last"]) for x in before)]) if before else runs
                     hits.append([{"first": a, "last": b} for a, b in runs])
                     items.append(sorted(names.union(batch.column("item_ids")[i].as_py())))
-            found = {"n_words": counts, "hits": hits, "item_ids": items}
+                    rests.append(cut_words(texts[i - first].decode(), runs) if runs else None)
+            found = {"n_words": counts, "hits": hits, "item_ids": items, "rest": rests}
             columns = {c: batch.column(c) for c in batch.schema.names}
             columns |= {c: pa.array(values, columns[c].type) for c, values in found.items()}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -203,24 +205,17 @@ def cut_words(text: str, runs: list[tuple[int, int]]) -> str:
     return b"".join([*kept, data[at:]]).decode()
 
 
-@F.pandas_udf(StringType())
-def _without_hits(text, hits):
-    """Texts without their hit words; texts without hits come back as they are."""
-    return text.combine(
-        hits, lambda t, h: t if t is None or h is None or not len(h) else cut_words(t, [(x["first"], x["last"]) for x in h])
-    )
-
-
 def remove_hits(found: DataFrame, max_hit_share: float = 0.5) -> DataFrame:
     """Decontaminated texts from the result of :func:`find_benchmark_hits`.
 
     Hit passages are cut out; a document of which more than ``max_hit_share`` of the words are hit
     is removed as a whole. Returns doc_id, text, n_hit and carried columns for the documents kept.
+    The scan has cut the texts already: doing it here would take a second Python worker per core.
     """
     counted = found.withColumn("n_hit", n_hit())
     kept = counted.filter(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    carried = [c for c in found.columns if c not in ("doc_id", "text", "n_words", "hits", "item_ids")]
-    return kept.select("doc_id", _without_hits("text", "hits").alias("text"), "n_hit", *carried)
+    carried = [c for c in found.columns if c not in ("doc_id", "text", "n_words", "hits", "item_ids", "rest")]
+    return kept.select("doc_id", F.coalesce("rest", "text").alias("text"), "n_hit", *carried)
 
 
 def n_hit():

@@ -63,3 +63,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_hits(documents(spark, []), none).count() == 0
     assert find_benchmark_hits(documents(spark, ["a b"]), none).first()["hits"] == []
+
+
+def test_scan_and_removal_share_one_python_process(spark):
+    benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    kept = remove_hits(find_benchmark_hits(documents(spark, ["x a b c y z w v"]), benchmark))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert kept.first()["text"] == "x  y z w v"
